@@ -76,7 +76,7 @@ def in_range(ts: str | Column, start: dt.datetime | dt.date, end: dt.datetime |
 def epoch_seconds(ts: str | Column) -> Column:
     """Whole seconds since 1970 of a TIMESTAMP_NTZ, the fraction of a second dropped."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    micros = F.timestampdiff("MICROSECOND", F.expr(_EPOCH), ts)
+    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts)
     # Floor division, so a fraction is always dropped toward the earlier second.
     # The difference is an exact multiple of a million, so the division is exact.
     return ((micros - F.pmod(micros, F.lit(MICROS_PER_SECOND))) / F.lit(MICROS_PER_SECOND)).cast("bigint")
