@@ -132,7 +132,7 @@ def log_day_to_pair_events(spark: SparkSession, tables_dir: str, run_date: str =
     day = day_name(day_of(run_date, days_ago))
     folder = f"{new_run_dir(spark, 'stage1')}/pair_events"
     plans.log_day_to_pair_events(log_table(spark, tables_dir).read_day(day), folder)
-    return read_pairs(spark, folder)
+    return read_pairs(spark, folder, exact=True)
 
 
 def pair_events_to_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
