@@ -1,17 +1,20 @@
 """Baskets: each user's distinct items, and the basket-size filter.
 
-Skew: a crawler can hold a large share of all rows.  Repeats are removed with
-a shuffle keyed on (user, item), which spreads a hot user over all reducers,
-and basket sizes are counted with a map-side partial aggregate.  Only then are
-rows grouped by user, and only for users inside the limits, so no task ever
-builds an oversized basket.
+Skew: a crawler can hold a large share of all rows.  Repeats are removed first
+with a shuffle keyed on (user, item), which spreads a hot user over all
+reducers and leaves it at most one row per distinct item.  The basket size is
+then a window count over those rows, partitioned by user (the window spills
+to disk for very large groups), and only users inside the limits go on to
+have their items collected, so no task ever builds an oversized basket.  The
+collect reuses the window's partitioning, so the filter costs one shuffle and
+no join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covisit.operators.columns import BASKET_SIZE, ITEM, ITEMS, USER
@@ -41,8 +44,12 @@ def eligible_interactions(
 
     A user over ``max_items`` is removed whole, never truncated.
     """
-    sizes = basket_sizes(distinct_ui, by).where(F.col(BASKET_SIZE).between(min_items, max_items))
-    return distinct_ui.join(sizes.select(*by, USER), on=[*by, USER], how="left_semi")
+    size = F.count(F.lit(1)).over(Window.partitionBy(*by, USER))
+    return (
+        distinct_ui.withColumn(BASKET_SIZE, size)
+        .where(F.col(BASKET_SIZE).between(min_items, max_items))
+        .drop(BASKET_SIZE)
+    )
 
 
 def collect_baskets(distinct_ui: DataFrame, by: Sequence[str] = ()) -> DataFrame:
