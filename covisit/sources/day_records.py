@@ -9,6 +9,7 @@ a stopped run never leaves a partial day that looks complete.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,20 @@ def write_day(records: DataFrame, root: str, day: str) -> str:
     return path
 
 
-def write_days(records: DataFrame, root: str, days: Iterable[str], day_col: str = "out_day") -> list[str]:
-    """Write each day's records (``records`` carries ``day_col``) to its own folder.
+def write_days(
+    records: DataFrame, root: str, days: Iterable[str], day_col: str = "out_day", parallel: int = 8
+) -> list[str]:
+    """Replace each day's folder with that day's records (``records`` carries ``day_col``).
 
-    Pass a materialised table (for example a checkpointed result) so that each
-    day's write only scans its own slice.
+    Pass a materialised table partitioned by day (for example a staged
+    Parquet copy) so that each day's write scans only its own partition.  The
+    per-day writes are independent Spark jobs, submitted ``parallel`` at a time.
     """
-    return [write_day(records.where(F.col(day_col) == day), root, day) for day in days]
+    days = list(days)
+    if not days:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(days)))) as pool:
+        return list(pool.map(lambda day: write_day(records.where(F.col(day_col) == day), root, day), days))
 
 
 def parse_record_lines(lines: DataFrame, line_col: str = "line", keep: Iterable[str] = ()) -> DataFrame:
