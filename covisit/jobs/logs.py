@@ -112,6 +112,12 @@ def served_list_day_changes(spark: SparkSession, tables_dir: str, old_day: str =
     )
 
 
+def served_list_churn(spark: SparkSession, tables_dir: str, old_day: str = "20250330", new_day: str = "20250331") -> DataFrame:
+    """How much each job's published partner list changed between two days (Jaccard overlap)."""
+    edges = read_served_lists(spark, tables_dir)
+    return reports.list_churn(edges.where(F.col("out_day") == old_day), edges.where(F.col("out_day") == new_day))
+
+
 # --- the daily refresh and its stages --------------------------------------------
 
 
@@ -183,6 +189,11 @@ def hyperactive_cookies(spark: SparkSession, tables_dir: str, max_items: int = 9
     return reports.oversized_users(parse_log_lines(read_log_lines(spark, tables_dir)), max_items, by=["log_day"])
 
 
+def crawler_traffic_share(spark: SparkSession, tables_dir: str, max_items: int = 99) -> DataFrame:
+    """Per log day: valid lines, lines of cookies over the basket limit, and their share."""
+    return reports.oversized_share(parse_log_lines(read_log_lines(spark, tables_dir)), max_items, by=["log_day"])
+
+
 def job_support_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eligible cookies per (log day, job)."""
     return reports.item_support(parse_log_lines(read_log_lines(spark, tables_dir)), Thresholds(), by=["log_day"])

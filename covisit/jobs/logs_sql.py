@@ -103,3 +103,28 @@ SELECT l.log_day,
   CAST(coalesce(ls.lists, 0) AS BIGINT) AS lists, CAST(coalesce(ls.lists_cut, 0) AS BIGINT) AS lists_cut,
   CAST(coalesce(ls.list_entries, 0) AS BIGINT) AS list_entries
 FROM lines l LEFT JOIN us USING (log_day) LEFT JOIN ps USING (log_day) LEFT JOIN ls USING (log_day)"""
+
+SERVED_LIST_CHURN = f"""
+WITH e AS ({READ_SERVED_LISTS}),
+o AS (SELECT DISTINCT item_id, neighbor_id FROM e WHERE out_day = '20250330'),
+n AS (SELECT DISTINCT item_id, neighbor_id FROM e WHERE out_day = '20250331'),
+both_days AS (SELECT DISTINCT item_id FROM o INTERSECT SELECT DISTINCT item_id FROM n),
+j AS (
+  SELECT coalesce(o.item_id, n.item_id) AS item_id, o.neighbor_id IS NOT NULL AS in_old, n.neighbor_id IS NOT NULL AS in_new
+  FROM o FULL OUTER JOIN n ON o.item_id = n.item_id AND o.neighbor_id = n.neighbor_id
+)
+SELECT item_id,
+  CAST(count(*) FILTER (WHERE in_old AND in_new) AS BIGINT) AS kept,
+  CAST(count(*) FILTER (WHERE NOT in_old) AS BIGINT) AS added,
+  CAST(count(*) FILTER (WHERE NOT in_new) AS BIGINT) AS removed,
+  count(*) FILTER (WHERE in_old AND in_new) / count(*) AS jaccard
+FROM j WHERE item_id IN (SELECT item_id FROM both_days) GROUP BY item_id"""
+
+CRAWLER_TRAFFIC_SHARE = f"""
+WITH v AS ({LOG_INTERACTIONS}),
+u AS (SELECT log_day, user_id, count(*) AS lines, count(DISTINCT item_id) AS n FROM v GROUP BY ALL)
+SELECT log_day, CAST(sum(lines) AS BIGINT) AS valid_lines,
+  CAST(sum(CASE WHEN n > 99 THEN lines ELSE 0 END) AS BIGINT) AS oversized_lines,
+  CAST(count(*) FILTER (WHERE n > 99) AS BIGINT) AS oversized_users,
+  sum(CASE WHEN n > 99 THEN lines ELSE 0 END) / sum(lines) AS oversized_share
+FROM u GROUP BY log_day"""

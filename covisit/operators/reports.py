@@ -118,3 +118,36 @@ def run_stats(lines: DataFrame, t: Thresholds = Thresholds(), day: str = "log_da
         out = out.join(part, day, "left")
     counts = ["lines", "valid_lines", "users", "under_min", "over_max", "pair_events", "distinct_pairs", "supported_pairs", "lists", "lists_cut", "list_entries"]
     return out.select(F.col(day).alias("log_day"), *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def list_churn(old_edges: DataFrame, new_edges: DataFrame) -> DataFrame:
+    """Per item listed on both days: partners kept, added and removed, and their Jaccard overlap.
+
+    ``*_edges`` hold ``(item_id, neighbor_id)``; a partner listed twice counts once.
+    """
+    o = old_edges.select(ITEM, "neighbor_id").distinct().withColumn("_o", F.lit(True))
+    n = new_edges.select(ITEM, "neighbor_id").distinct().withColumn("_n", F.lit(True))
+    both_days = o.select(ITEM).distinct().join(n.select(ITEM).distinct(), ITEM)
+    joined = o.join(n, [ITEM, "neighbor_id"], "full_outer").join(both_days, ITEM, "left_semi")
+    kept = F.sum((F.col("_o").isNotNull() & F.col("_n").isNotNull()).cast("long"))
+    added = F.sum(F.col("_o").isNull().cast("long"))
+    removed = F.sum(F.col("_n").isNull().cast("long"))
+    return joined.groupBy(ITEM).agg(kept.alias("kept"), added.alias("added"), removed.alias("removed")).select(
+        ITEM, "kept", "added", "removed", (F.col("kept") / (F.col("kept") + F.col("added") + F.col("removed"))).alias("jaccard")
+    )
+
+
+def oversized_share(interactions: DataFrame, max_items: int, by: Sequence[str]) -> DataFrame:
+    """``(*by, valid_lines, oversized_lines, oversized_users, oversized_share)``.
+
+    How much of each slice's traffic comes from users the basket limit
+    removes (crawlers): their lines and their share of all valid lines.
+    """
+    sizes = basket_sizes(distinct_interactions(interactions, by), by)
+    per_user = interactions.groupBy(*by, USER).agg(F.count(F.lit(1)).alias("_lines"))
+    tagged = per_user.join(sizes, [*by, USER], "left").withColumn("_over", F.col(BASKET_SIZE) > max_items)
+    return tagged.groupBy(*by).agg(
+        F.sum("_lines").cast("long").alias("valid_lines"),
+        F.sum(F.when(F.col("_over"), F.col("_lines")).otherwise(0)).cast("long").alias("oversized_lines"),
+        F.sum(F.col("_over").cast("long")).cast("long").alias("oversized_users"),
+    ).withColumn("oversized_share", F.col("oversized_lines") / F.col("valid_lines"))
