@@ -7,14 +7,13 @@ data team can inspect baskets, pairs, totals and lists separately.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from covisit.config import MAX_ITEMS, MIN_ITEMS, MIN_SUPPORT, TOP_K
 from covisit.jobs.tables import page_view_interactions
 from covisit.operators.baskets import baskets, eligible_baskets as _eligible_baskets
 from covisit.operators.columns import ITEM, ITEM_A, ITEM_B, ITEMS, NEIGHBOR, RANK, SCORE, USER
 from covisit.operators.neighbors import mirror, neighbor_lists as _neighbor_lists, serving_records as _serving_records
-from covisit.operators.pairs import basket_pairs, supported
+from covisit.operators.pairs import basket_pairs
 from covisit.plans import related
 
 
@@ -40,13 +39,12 @@ def pair_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def supported_pairs(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Job pairs viewed together by at least three eligible cookies."""
-    return supported(related.pair_totals(page_view_interactions(spark, tables_dir)), min_support).select(ITEM_A, ITEM_B, SCORE)
+    return related.supported_totals(page_view_interactions(spark, tables_dir), min_support=min_support).select(ITEM_A, ITEM_B, SCORE)
 
 
 def mirrored_edges(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Supported pairs as directed edges in both directions."""
-    counts = supported(related.pair_totals(page_view_interactions(spark, tables_dir)), min_support)
-    return mirror(counts)
+    return mirror(related.supported_totals(page_view_interactions(spark, tables_dir), min_support=min_support))
 
 
 def ranked_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
     interactions -> distinct (user, item) -> basket-size filter -> sorted baskets
     -> unordered pairs -> pair totals -> support cut -> mirror -> rank -> top k
 
+Pairs are counted on 64-bit item hashes when only supported pairs are needed
+(``supported_totals``); the unthresholded totals keep string keys.
+
 Shuffles: distinct keyed on (user, item); a small partial-aggregated count per
 user; the basket filter keyed on user (baskets then reuse that partitioning);
 pair totals keyed on (a, b) with map-side partial sums; and the ranking keyed
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from covisit.config import KEY_PREFIX, MAX_ITEMS, MIN_ITEMS, MIN_SUPPORT, TOP_K
 from covisit.operators.baskets import collect_baskets, distinct_interactions, eligible_interactions
+from covisit.operators.encoded import hashed_pair_totals
 from covisit.operators.neighbors import mirror, neighbor_lists, rank_neighbors, serving_records, top_k
 from covisit.operators.pairs import basket_pairs, count_pairs, supported
 from covisit.operators.columns import ITEM, NEIGHBOR, RANK, SCORE
@@ -46,10 +50,29 @@ def ranked_edges(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Every supported edge in both directions with its rank, uncut."""
-    counts = supported(pair_totals(interactions, min_items, max_items, by), min_support)
+    counts = supported_totals(interactions, min_items, max_items, min_support, by)
     return rank_neighbors(mirror(counts, by), by)
 
 
+def supported_totals(
+    interactions: DataFrame,
+    min_items: int = MIN_ITEMS,
+    max_items: int = MAX_ITEMS,
+    min_support: int = MIN_SUPPORT,
+    by: Sequence[str] = (),
+    hash_ids: bool = True,
+) -> DataFrame:
+    """Pair totals that reach ``min_support`` (``item_a < item_b``).
+
+    With ``hash_ids`` pairs are counted on 64-bit item hashes and only the
+    supported ones are decoded (see ``operators.encoded``).
+    """
+    if hash_ids:
+        ui = eligible_interactions(distinct_interactions(interactions, by), min_items, max_items, by)
+        return hashed_pair_totals(ui, min_support, by)
+    return supported(pair_totals(interactions, min_items, max_items, by), min_support)
+
+
 def top_neighbors_from_totals(
     totals: DataFrame,
     min_support: int = MIN_SUPPORT,
@@ -75,7 +98,8 @@ def related_items(
     ``operators.interactions.interactions``); ``by`` names columns that split
     the input into independent computations, such as a day.
     """
-    return top_neighbors_from_totals(pair_totals(interactions, min_items, max_items, by), min_support, k, by)
+    counts = supported_totals(interactions, min_items, max_items, min_support, by)
+    return top_neighbors_from_totals(counts, min_support, k, by)
 
 
 def related_records(
