@@ -67,8 +67,16 @@ def pair_fields(line: str | Column) -> Column:
 
 
 def pair_count(field: Column) -> Column:
-    """A count field as a 64-bit integer; a non-integer value fails the job."""
-    return strip_blanks(field).cast("bigint")
+    """A count field as a 64-bit integer; a non-integer value fails the job.
+
+    The failure is explicit, so it does not depend on the session's ANSI mode.
+    """
+    text = strip_blanks(field)
+    value = text.try_cast("bigint")
+    return F.when(
+        value.isNull() & text.isNotNull(),
+        F.raise_error(F.concat(F.lit("pair count is not an integer: "), text)),
+    ).otherwise(value)
 
 
 def pair_line(a: str | Column, b: str | Column, n: str | Column) -> Column:

@@ -8,6 +8,7 @@ invents one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,12 +37,19 @@ def build_session(master: str | None = None, app_name: str = "covisit", conf: di
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When it is unset and the session runs in local mode (every executor is
+    this machine), a fresh folder is created and registered; on a cluster an
+    unset setting raises, since a machine-local folder is not shared.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write files")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write files")
+        root = tempfile.mkdtemp(prefix="covisit-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

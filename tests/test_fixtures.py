@@ -123,10 +123,15 @@ def test_pair_file_parsing(spark):
     assert totals == sorted([("A", "B", 5), ("B", "A", 1), ("A", "C", 2), ("", "B", 1)], key=repr)
 
 
-def test_non_integer_count_fails(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_non_integer_count_fails(spark, ansi):
     df = spark.createDataFrame([("A:B:x",)], "line string")
-    with pytest.raises(Exception):
-        parse_pair_lines(df).collect()
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="not an integer"):
+            parse_pair_lines(df).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
 
 
 def test_counting_merges_disjoint_users(spark):
