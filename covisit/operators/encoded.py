@@ -15,9 +15,9 @@ distinct ids to become likely.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covisit.operators.columns import ITEM, ITEM_A, ITEM_B, ITEMS, SCORE, USER
@@ -25,17 +25,22 @@ from covisit.operators.columns import ITEM, ITEM_A, ITEM_B, ITEMS, SCORE, USER
 HASH = "item_hash"
 
 
-def with_item_hash(ui: DataFrame) -> DataFrame:
-    return ui.withColumn(HASH, F.xxhash64(F.col(ITEM)))
+def with_item_hash(ui: DataFrame, item_hash: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+    return ui.withColumn(HASH, item_hash(F.col(ITEM)).cast("long"))
 
 
-def hashed_pair_totals(eligible_ui: DataFrame, min_support: int, by: Sequence[str] = ()) -> DataFrame:
+def hashed_pair_totals(
+    eligible_ui: DataFrame,
+    min_support: int,
+    by: Sequence[str] = (),
+    item_hash: Callable[[Column], Column] = F.xxhash64,
+) -> DataFrame:
     """``(*by, item_a, item_b, score)`` for pairs with ``score >= min_support``, ``item_a < item_b``.
 
     ``eligible_ui`` holds the distinct ``(*by, user_id, item_id)`` rows of
-    eligible users.
+    eligible users; ``item_hash`` maps an id column to a 64-bit integer.
     """
-    hashed = with_item_hash(eligible_ui)
+    hashed = with_item_hash(eligible_ui, item_hash)
     baskets = hashed.groupBy(*by, USER).agg(F.sort_array(F.collect_list(HASH)).alias(ITEMS))
     pairs = baskets.select(*by, ITEMS, F.posexplode(ITEMS).alias("_pos", "_ha")).select(
         *by, "_ha", F.explode(F.slice(ITEMS, F.col("_pos") + 2, F.size(ITEMS) - F.col("_pos") - 1)).alias("_hb")

@@ -3,7 +3,6 @@
 import datetime as dt
 import decimal
 
-from pyspark.sql import functions as F
 
 SEP = "\u0001"
 

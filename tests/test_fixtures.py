@@ -140,3 +140,14 @@ def test_counting_merges_disjoint_users(spark):
     merged = rows(sum_pairs(pair_totals(left).union(pair_totals(right)), "score"))
     assert merged == rows(pair_totals(left.union(right)))
     assert count_pairs(basket_pairs(eligible_baskets(left, 2, 99))).count() == 6
+
+
+def test_hash_collision_fails_instead_of_merging(spark):
+    from covisit.operators.baskets import distinct_interactions, eligible_interactions
+    from covisit.operators.encoded import hashed_pair_totals
+
+    ui = eligible_interactions(distinct_interactions(_x3(spark)), 2, 99)
+    assert rows(hashed_pair_totals(ui, 3)) == [("A", "B", 4), ("A", "C", 3), ("B", "C", 3)]
+    # Every one-letter id gets the same hash, so counts would merge.
+    with pytest.raises(Exception, match="collision"):
+        hashed_pair_totals(ui, 1, item_hash=F.length).collect()

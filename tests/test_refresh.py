@@ -1,6 +1,5 @@
 """The daily refresh over real text folders: reruns, empty days, missing days, the store."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
