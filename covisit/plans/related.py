@@ -6,11 +6,13 @@
 Pairs are counted on 64-bit item hashes when only supported pairs are needed
 (``supported_totals``); the unthresholded totals keep string keys.
 
-Shuffles: distinct keyed on (user, item); a small partial-aggregated count per
-user; the basket filter keyed on user (baskets then reuse that partitioning);
-pair totals keyed on (a, b) with map-side partial sums; and the ranking keyed
-on item, where a window group limit keeps at most k rows per item on each side
-of the exchange.  Lists and serving records reuse the ranking's partitioning.
+Shuffles of the large data: distinct keyed on (user, item); the basket-size
+window keyed on user (baskets reuse that partitioning, so no join is needed);
+pair totals keyed on (a, b) with map-side partial counts; and the ranking
+keyed on item, where a window group limit keeps at most k rows per item on
+each side of the exchange.  Lists and serving records reuse the ranking's
+partitioning.  The hash dictionary is built from the already shuffled
+distinct rows, and only supported pairs are joined to it.
 """
 
 from __future__ import annotations
