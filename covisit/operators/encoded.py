@@ -7,17 +7,17 @@ fraction) are decoded back to ids, through a dictionary built from the same
 eligible rows.
 
 Collisions: two different ids with one hash would merge their counts.  Every
-output pair goes through the dictionary, and a dictionary entry holding two
-ids fails the job (``raise_error``), so a collision can never produce a wrong
-row silently.  With 64-bit hashes this needs on the order of billions of
-distinct ids to become likely.
+output pair is decoded through the dictionary, where a shared hash turns the
+pair into several rows; that fails the job (``raise_error``), so a collision
+can never produce a wrong row silently.  With 64-bit hashes this needs on the
+order of billions of distinct ids to become likely.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covisit.operators.columns import ITEM, ITEM_A, ITEM_B, ITEMS, SCORE, USER
@@ -46,22 +46,22 @@ def hashed_pair_totals(
         *by, "_ha", F.explode(F.slice(ITEMS, F.col("_pos") + 2, F.size(ITEMS) - F.col("_pos") - 1)).alias("_hb")
     )
     totals = pairs.groupBy(*by, "_ha", "_hb").agg(F.count(F.lit(1)).alias(SCORE)).where(F.col(SCORE) >= min_support)
-    dictionary = hashed.groupBy(HASH).agg(F.min(ITEM).alias("_lo"), F.max(ITEM).alias("_hi")).select(
-        HASH,
-        F.when(
-            F.col("_lo") != F.col("_hi"),
-            F.raise_error(F.concat(F.lit("item hash collision between "), F.col("_lo"), F.lit(" and "), F.col("_hi"))),
-        )
-        .otherwise(F.col("_lo"))
-        .alias(ITEM),
-    )
+    # Distinct (hash, id) rows: a hash-based aggregate over the de-duplicated input.
+    dictionary = hashed.select(HASH, ITEM).distinct()
     da = dictionary.select(F.col(HASH).alias("_ha"), F.col(ITEM).alias("_ia"))
     db = dictionary.select(F.col(HASH).alias("_hb"), F.col(ITEM).alias("_ib"))
     decoded = totals.join(da, "_ha").join(db, "_hb")
+    # A hash shared by two ids decodes a supported pair into several rows.
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*by, "_ha", "_hb"))
     a, b = F.col("_ia"), F.col("_ib")
     return decoded.select(
         *by,
         F.least(a, b).alias(ITEM_A),
         F.greatest(a, b).alias(ITEM_B),
-        SCORE,
+        F.when(
+            copies > 1,
+            F.raise_error(F.concat(F.lit("item hash collision involving "), a, F.lit(" / "), b)),
+        )
+        .otherwise(F.col(SCORE))
+        .alias(SCORE),
     )
