@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (coalescing, skew-join
-# splitting, runtime broadcast of small sides), zone-free time handling and
-# top-k pushdown through the window group limit.
+# splitting, runtime broadcast of small sides), zone-free time handling,
+# top-k pushdown through the window group limit and a disk-backed state store.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,6 +23,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
+    # Streaming state (de-duplication keys, per-cookie baskets) lives off-heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
