@@ -27,6 +27,7 @@ from covisit.sources.pair_files import parse_pair_lines, read_pairs, write_pairs
 
 
 def log_table(spark: SparkSession, tables_dir: str) -> LogTable:
+    """The view_lines table as a log source (one folder per log_day)."""
     return LogTable(read_table(spark, tables_dir, "view_lines", ["log_day", "line"]))
 
 
@@ -64,6 +65,7 @@ def read_pair_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pair_line_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair-file lines summed per written (a, b)."""
     return sum_pairs(read_pair_lines(spark, tables_dir))
 
 
