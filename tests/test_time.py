@@ -21,6 +21,7 @@ def events(spark):
         "2024-01-01 11:30:00",
         "2024-02-29 23:10:00",
         "2024-02-29 22:00:00",
+        "2023-12-31 22:30:00",
     ]
     return spark.createDataFrame([(i, ts(t)) for i, t in enumerate(times)], "event_id bigint, ts timestamp_ntz")
 
@@ -33,7 +34,7 @@ def test_day_arithmetic():
 
 def test_day_slice(spark, events):
     got = {r.event_id: r.day_key for r in day_slice(events, "ts", "2024-01-01", 1).collect()}
-    assert got == {0: "20231231", 1: "20231231"}
+    assert got == {0: "20231231", 1: "20231231", 9: "20231231"}
     leap = day_slice(events, "ts", "2024-03-01", 1, "yyyy/MM/dd").collect()
     assert {r.day_key for r in leap} == {"2024/02/29"}
     assert len(leap) == 3
@@ -43,7 +44,7 @@ def test_hour_slice(spark, events):
     got = hour_slice(events, "ts", "2024030100", 1).collect()
     assert [(r.event_id, r.hour_key, r.hour_of_day) for r in got] == [(7, "2024022923", 23)]
     back = hour_slice(events, "ts", "2024010101", 3).collect()
-    assert back == [] or all(r.hour_of_day == 22 for r in back)
+    assert [(r.event_id, r.hour_key, r.hour_of_day) for r in back] == [(9, "2023123122", 22)]
     with pytest.raises(ValueError):
         parse_hour("2024023000")
     with pytest.raises(ValueError):
