@@ -124,3 +124,51 @@ def test_unreachable_store_fails_the_job(spark, scratch):
 class _UnreachableStore:
     def __call__(self):
         raise ConnectionError("store unreachable")
+
+
+def test_missing_day_in_a_log_table_raises(spark):
+    from covisit.sources.logs import LogTable, read_day
+
+    table = LogTable(spark.createDataFrame([("20250316", "a"), ("20250318", "b")], "log_day string, line string"))
+    assert [r.line for r in read_day(table, "2025-03-18", 2).collect()] == ["a"]
+    with pytest.raises(MissingInputDay):
+        read_day(table, "2025-03-18", 1)
+
+
+def test_republish_is_repeatable_and_reads_one_day(spark, scratch):
+    logs, out = f"{scratch}/in", f"{scratch}/out"
+    _write_log_day(spark, logs, "20240115", _x3())
+    _write_log_day(spark, logs, "20240114", _x5())
+    source = LogFolders(spark, logs)
+    plans.refresh(spark, source, out, "2024-01-16", 1)
+    plans.refresh(spark, source, out, "2024-01-16", 2)
+    store = DirectoryStore(f"{scratch}/store")
+    first = rows(plans.republish_day(spark, out, "20240115", store))
+    again = rows(plans.republish_day(spark, out, "20240115", store))
+    assert first == again == [(k, v, 36000) for k, v in X3_RECORDS]
+    assert rows(read_store_state(spark, f"{scratch}/store").select("store_key", "store_value")) == X3_RECORDS
+
+
+def test_store_merge_is_idempotent(spark):
+    import datetime as dt
+
+    from covisit.operators.store import keys_left_to_expire, merge_publish
+
+    at = "2025-04-01 06:00:00"
+    t0 = dt.datetime(2025, 3, 31, 22, 0, 0)
+    snapshot = spark.createDataFrame(
+        [
+            ("delivrela_a", "x:3", t0, 36000),
+            ("delivrela_old", "y:3", t0, 36000),
+            ("delivrela_gone", "z:3", dt.datetime(2025, 3, 30), 36000),
+            ("sess_1", "s", t0, None),
+        ],
+        "store_key string, store_value string, set_at timestamp_ntz, ttl_seconds int",
+    )
+    records = spark.createDataFrame([("delivrela_a", "b:4"), ("delivrela_new", "c:5")], "key string, value string")
+    once = merge_publish(snapshot, records, at)
+    twice = merge_publish(once, records, at)
+    assert rows(once) == rows(twice)
+    assert {r.store_key for r in once.collect()} == {"delivrela_a", "delivrela_new", "delivrela_old", "sess_1"}
+    left = rows(keys_left_to_expire(snapshot, records, at))
+    assert left == [("delivrela_old", dt.datetime(2025, 4, 1, 8, 0, 0))]
