@@ -172,3 +172,30 @@ def test_store_merge_is_idempotent(spark):
     assert {r.store_key for r in once.collect()} == {"delivrela_a", "delivrela_new", "delivrela_old", "sess_1"}
     left = rows(keys_left_to_expire(snapshot, records, at))
     assert left == [("delivrela_old", dt.datetime(2025, 4, 1, 8, 0, 0))]
+
+
+def test_applying_writes_at_once_equals_publishing_in_turn(spark):
+    import datetime as dt
+
+    from covisit.operators.store import apply_writes, merge_publish
+
+    t0 = dt.datetime(2025, 3, 30, 0, 0, 0)
+    snapshot = spark.createDataFrame(
+        [("delivrela_a", "x:3", t0, 36000), ("keep", "k", t0, None), ("delivrela_b", "y:3", t0, 200000)],
+        "store_key string, store_value string, set_at timestamp_ntz, ttl_seconds int",
+    )
+    day1 = spark.createDataFrame([("delivrela_a", "b:4"), ("delivrela_c", "a:4")], "key string, value string")
+    day2 = spark.createDataFrame([("delivrela_a", "c:5")], "key string, value string")
+    t1, t2 = dt.datetime(2025, 3, 31, 1, 0, 0), dt.datetime(2025, 3, 31, 20, 0, 0)
+    in_turn = merge_publish(merge_publish(snapshot, day1, t1), day2, t2)
+
+    def timed(df, t):
+        return df.select(
+            F.col("key").alias("store_key"),
+            F.col("value").alias("store_value"),
+            F.lit(t).cast("timestamp_ntz").alias("set_at"),
+            F.lit(36000).alias("ttl_seconds"),
+        )
+
+    at_once = apply_writes(snapshot, timed(day1, t1).unionByName(timed(day2, t2)), t2)
+    assert rows(at_once) == rows(in_turn)
