@@ -1,5 +1,6 @@
 """DataFrame -> DataFrame building blocks of the related-items computation.
 
-Every operator accepts ``by``: extra grouping columns (for example a day) so
-one job can compute many independent slices at once without mixing them.
+The basket, pair and neighbour operators accept ``by``: extra grouping
+columns (for example a day) so one job can compute many independent slices at
+once without mixing them.
 """

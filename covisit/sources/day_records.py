@@ -55,7 +55,7 @@ def read_day_records(spark: SparkSession, root: str, day: str) -> DataFrame:
     path = day_folder(root, day)
     if not paths.is_committed(spark, path):
         raise FileNotFoundError(f"no committed output for day {day}: {path}")
-    lines = spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
     return parse_record_lines(lines.select(F.lit(day).alias("out_day"), "line"), keep=["out_day"])
 
 
@@ -70,6 +70,6 @@ def read_all_records(spark: SparkSession, root: str, days: Iterable[str] | None
     schema = "out_day string, key string, value string"
     if not days:
         return spark.createDataFrame([], schema)
-    lines = spark.read.text([day_folder(root, d) for d in days], lineSep="\n")
+    lines = spark.read.text([day_folder(root, d) for d in days])
     day = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{8})/[^/]*$", 1)
     return parse_record_lines(lines.select(day.alias("out_day"), F.col("value").alias("line")), keep=["out_day"])

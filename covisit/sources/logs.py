@@ -27,8 +27,12 @@ class MissingInputDay(FileNotFoundError):
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path`` as ``line``, kept exactly as stored."""
-    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
+    """Every line of the text files under ``path`` as ``line``.
+
+    Lines end at ``\n``, ``\r`` or ``\r\n``, as in Hadoop's text input; the
+    terminator is dropped and nothing else is changed.
+    """
+    return spark.read.text(path).withColumnRenamed("value", "line")
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,7 @@ class LogFolders:
     def read_all(self) -> DataFrame:
         """All day folders; the day comes from each file's parent folder name."""
         pattern = f"{self.root.rstrip('/')}/[0-9]*/"
-        lines = self.spark.read.text(pattern, lineSep="\n")
+        lines = self.spark.read.text(pattern)
         day = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{8})/[^/]*$", 1)
         return lines.select(day.alias("log_day"), F.col("value").alias("line"))
 
