@@ -50,9 +50,10 @@ def ranked_edges(
     max_items: int = MAX_ITEMS,
     min_support: int = MIN_SUPPORT,
     by: Sequence[str] = (),
+    hash_ids: bool = True,
 ) -> DataFrame:
     """Every supported edge in both directions with its rank, uncut."""
-    counts = supported_totals(interactions, min_items, max_items, min_support, by)
+    counts = supported_totals(interactions, min_items, max_items, min_support, by, hash_ids)
     return rank_neighbors(mirror(counts, by), by)
 
 
@@ -93,14 +94,16 @@ def related_items(
     min_support: int = MIN_SUPPORT,
     k: int = TOP_K,
     by: Sequence[str] = (),
+    hash_ids: bool = True,
 ) -> DataFrame:
     """``(*by, item_id, neighbor_id, score, rank)`` for ranks 1..k.
 
     ``interactions`` has ``user_id`` and ``item_id`` (see
     ``operators.interactions.interactions``); ``by`` names columns that split
-    the input into independent computations, such as a day.
+    the input into independent computations, such as a day.  ``hash_ids``
+    counts pairs on 64-bit item hashes (see ``supported_totals``).
     """
-    counts = supported_totals(interactions, min_items, max_items, min_support, by)
+    counts = supported_totals(interactions, min_items, max_items, min_support, by, hash_ids)
     return top_neighbors_from_totals(counts, min_support, k, by)
 
 
@@ -112,9 +115,10 @@ def related_records(
     k: int = TOP_K,
     prefix: str = KEY_PREFIX,
     by: Sequence[str] = (),
+    hash_ids: bool = True,
 ) -> DataFrame:
     """``(*by, key, value)`` serving records of the related items."""
-    ranked = related_items(interactions, min_items, max_items, min_support, k, by)
+    ranked = related_items(interactions, min_items, max_items, min_support, k, by, hash_ids)
     return serving_records(neighbor_lists(ranked, by), prefix, by)
 
 

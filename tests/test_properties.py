@@ -59,3 +59,10 @@ def test_totals_law_and_order_invariance(spark, pairs):
     assert sum(n for _, _, n in got) == sum(len(b) * (len(b) - 1) // 2 for b in baskets.values() if 2 <= len(b) <= 99)
     shuffled = interactions(spark, list(reversed(pairs)) + pairs).repartition(3)
     assert rows(pair_totals(shuffled)) == got
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=data, support=st.integers(1, 3))
+def test_hashed_and_string_keys_agree(spark, pairs, support):
+    df = interactions(spark, pairs)
+    assert rows(related_items(df, 2, 5, support, 3, hash_ids=True)) == rows(related_items(df, 2, 5, support, 3, hash_ids=False))
