@@ -34,11 +34,15 @@ def hashed_pair_totals(
     min_support: int,
     by: Sequence[str] = (),
     item_hash: Callable[[Column], Column] = F.xxhash64,
+    dictionary_rows: DataFrame | None = None,
 ) -> DataFrame:
     """``(*by, item_a, item_b, score)`` for pairs with ``score >= min_support``, ``item_a < item_b``.
 
     ``eligible_ui`` holds the distinct ``(*by, user_id, item_id)`` rows of
     eligible users; ``item_hash`` maps an id column to a 64-bit integer.
+    ``dictionary_rows`` (any rows whose ``item_id`` covers the eligible ids,
+    such as the de-duplicated input before the basket filter) feeds the
+    dictionary, so it does not repeat the basket filter's window.
     """
     hashed = with_item_hash(eligible_ui, item_hash)
     baskets = hashed.groupBy(*by, USER).agg(F.sort_array(F.collect_list(HASH)).alias(ITEMS))
@@ -47,7 +51,8 @@ def hashed_pair_totals(
     )
     totals = pairs.groupBy(*by, "_ha", "_hb").agg(F.count(F.lit(1)).alias(SCORE)).where(F.col(SCORE) >= min_support)
     # Distinct (hash, id) rows: a hash-based aggregate over the de-duplicated input.
-    dictionary = hashed.select(HASH, ITEM).distinct()
+    source = hashed if dictionary_rows is None else with_item_hash(dictionary_rows.select(ITEM), item_hash)
+    dictionary = source.select(HASH, ITEM).distinct()
     da = dictionary.select(F.col(HASH).alias("_ha"), F.col(ITEM).alias("_ia"))
     db = dictionary.select(F.col(HASH).alias("_hb"), F.col(ITEM).alias("_ib"))
     decoded = totals.join(da, "_ha").join(db, "_hb")

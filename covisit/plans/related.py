@@ -71,8 +71,9 @@ def supported_totals(
     supported ones are decoded (see ``operators.encoded``).
     """
     if hash_ids:
-        ui = eligible_interactions(distinct_interactions(interactions, by), min_items, max_items, by)
-        return hashed_pair_totals(ui, min_support, by)
+        distinct_ui = distinct_interactions(interactions, by)
+        ui = eligible_interactions(distinct_ui, min_items, max_items, by)
+        return hashed_pair_totals(ui, min_support, by, dictionary_rows=distinct_ui)
     return supported(pair_totals(interactions, min_items, max_items, by), min_support)
 
 
