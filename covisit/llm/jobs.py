@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covisit.jobs.tables import read_table
-from covisit.llm import decontaminate, simhash, url_filter
+from covisit.llm import decontaminate, line_dedup, quality, simhash, token_files, url_filter
+from covisit.session import new_run_dir
 
 #: Sites by host and path start; the longest that fits decides.
 SITE_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -14,6 +17,32 @@ SITE_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/
 BLOCKED_WORDS = ["ads", "adult", "bets", "casino", "pills", "spam"]
 
 
+#: The id that ends each document in token files.
+END_ID = 1
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the ids is held out from learning."""
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(5)) == 0
+    labels = read_table(spark, tables_dir, "labels", ["doc_id", "quality"]).withColumnRenamed("quality", "label")
+    scores = quality.quality_scores(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), labels.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token files of all documents, read back: each one's place, length and checksum."""
+    path, tokenizer_dir = new_run_dir(spark, "tokens"), tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    token_files.write_token_files(docs, path, os.path.join(tokenizer_dir, "word_bpe_49k.json"), END_ID)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with only the lines that no earlier line repeats."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return line_dedup.without_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
