@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covisit.jobs.tables import read_table
-from covisit.llm import decontaminate, line_dedup, quality, simhash, token_files, url_filter
+from covisit.llm import decontaminate, line_dedup, pieces, quality, simhash, token_files, url_filter
 from covisit.session import new_run_dir
 
 #: Sites by host and path start; the longest that fits decides.
@@ -37,6 +37,13 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and the text decoded from them."""
+    model = pieces.load_pieces(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    found = pieces.encode_documents(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), model)
+    return pieces.decode_documents(found, model).withColumn("n_tokens", F.size("ids"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with only the lines that no earlier line repeats."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])

@@ -6,8 +6,8 @@ instead of being compared in pairs.  Of lines that meet, only the earliest is lo
 so a group of any size costs one comparison for each member; the edit distance is then
 checked on the text itself.
 
-Lines that are one edit apart also share their first or their second half, so only lines
-that share a half with another get variants at all.
+Lines that are one edit apart also agree in all but one of any number of parts, so only
+lines that share a half with another, and then 15 of 16 parts, get variants at all.
 """
 
 from __future__ import annotations
@@ -36,11 +36,25 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return lines.where(r"line rlike '\\S'").withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(2), "line")})
 
 
-def half_keys(line: str) -> Column:
-    """Hashes of which any two lines within one edit share at least one."""
-    n = F.length(line)
-    sizes = [F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")]
-    return F.array_distinct(F.array(*(F.xxhash64(F.lit(side), size, F.substring(line, F.lit(1) if side else n - size + 1, size)) for size in sizes for side in (0, 1))))
+def outer_keys(line: str, parts: int) -> Column:
+    """Hashes of a line without one of its ``parts``, each in turn.
+
+    Two lines within one edit share at least one: that which leaves the edit out.
+    """
+    n, keys = F.length(line), []
+    for m in (n, n - 1):  # the shorter line's length, if this one is as long or one longer
+        cuts = [F.floor(m * i / parts).cast("int") for i in range(parts + 1)]
+        for i in range(parts):
+            tail = m - cuts[i + 1]
+            keys.append(F.xxhash64(F.lit(i), m, F.substring(line, F.lit(1), cuts[i]), F.substring(line, n - tail + 1, tail)))
+    return F.array(*keys)
+
+
+def sharing_lines(lines: DataFrame, parts: int) -> DataFrame:
+    """``(h1, h2)`` of the lines that share all but one of ``parts`` with another line."""
+    keys = lines.select(*LINE, F.explode(outer_keys("line", parts)).alias("key"))
+    shared = keys.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high").select("key")
+    return keys.join(shared, "key", "left_semi").select(*LINE).distinct()
 
 
 def _inverse(odd: int) -> int:
@@ -81,15 +95,13 @@ def _variant_rows(lines: DataFrame) -> DataFrame:
 def near_repeats(lines: DataFrame, min_near: int = MIN_NEAR) -> DataFrame:
     """``(h1, h2)`` of the lines that have an earlier line within one edit."""
     long = lines.where(F.length("line") >= min_near - 1)
-    halves = long.select(*LINE, F.explode(half_keys("line")).alias("half"))
-    shared = halves.groupBy("half").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high").select("half")
-    wanted = halves.join(shared, "half", "left_semi").select(*LINE).distinct()
     path = new_run_dir(lines.sparkSession, "lines")
     place = F.struct(*PLACE)
-    long.join(wanted, LINE).groupBy(*LINE).agg(F.min(place).alias("first"), F.min("line").alias("line")).write.parquet(path)
+    long.join(sharing_lines(long, 2), LINE).groupBy(*LINE).agg(F.min(place).alias("first"), F.min("line").alias("line")).write.parquet(path)
     texts = lines.sparkSession.read.parquet(path)
+    close = texts.join(sharing_lines(texts, 16), LINE, "left_semi")
 
-    keys = _variant_rows(texts)
+    keys = _variant_rows(close)
     meeting = keys.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high").select("key")
     rows = keys.join(meeting, "key", "left_semi").join(texts.select(*LINE, "first"), LINE)
     seen = F.struct("first", *LINE)

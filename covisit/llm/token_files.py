@@ -7,6 +7,7 @@ of whole documents; each block says where its documents start, and can be read a
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -78,23 +79,55 @@ def unpack(data: bytes, n: int) -> np.ndarray:
     return ids[:n]
 
 
-def encode_texts(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row, and how many each has.
+class WordEncoder:
+    """Encodes words; the tokenizer must not join text across spaces nor split runs of letters.
 
-    The tokenizer must not join text across spaces.  Each distinct word is encoded once.
+    Words of common Latin letters go straight to the tokenizer's merge model, with the
+    letters as its own first steps turn them out.  All others take those steps themselves.
     """
-    split = pc.split_pattern(pc.fill_null(texts, "").cast(pa.large_string()), " ")
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenizer, self.letters = tokenizer, {}
+        for c in filter(str.isalpha, map(chr, range(0x250))):
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c)) if tokenizer.normalizer else []
+            if len(pieces) == 1:
+                self.letters[ord(c)] = pieces[0][0]
+        self.plain = frozenset(map(chr, self.letters))
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has."""
+        ids, sizes, merge = array("I"), np.zeros(len(words), np.int64), self.tokenizer.model.tokenize
+        for start in range(0, len(words), 2000):
+            part = words[start : start + 2000]
+            odd = [w for w in part if not self.plain.issuperset(w)]
+            others = iter(self.tokenizer.encode_batch_fast(odd, add_special_tokens=False))
+            for i, word in enumerate(part, start):
+                found = [t.id for t in merge(word.translate(self.letters))] if self.plain.issuperset(word) else next(others).ids
+                ids.extend(found)
+                sizes[i] = len(found)
+        return np.frombuffer(ids, np.uint32) if ids else np.zeros(0, np.uint32), sizes
+
+
+def encode_texts(texts: pa.Array, encode: WordEncoder, end_id: int, block_ids: int = BLOCK_IDS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Blocks of whole texts: the first one's place, all ids with end ids, and each text's length.
+
+    Each distinct word is encoded once.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    texts = pc.replace_substring_regex(texts, r"([A-Za-z])([.,]) ", r"\1 \2 ")  # shares the words before them
+    split = pc.split_pattern(texts, " ")
     words = pc.list_flatten(split).dictionary_encode()
-    found = [e.ids for e in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    pool = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
-    first = np.cumsum(sizes) - sizes
-    word = words.indices.to_numpy()
-    each = sizes[word]
-    ends = np.cumsum(each)
-    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[word] - ends + each, each)
-    bounds = np.concatenate([[0], ends])[split.offsets.to_numpy()]
-    return pool[at], np.diff(bounds)
+    pool, sizes = encode(words.dictionary.to_pylist())
+    first, word, offsets = np.cumsum(sizes) - sizes, words.indices.to_numpy(), split.offsets.to_numpy()
+    lengths = np.diff(np.concatenate([[0], np.cumsum(sizes[word])])[offsets]) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // block_ids, prepend=0)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(lengths)]):
+        if a < b:
+            own = word[offsets[a] : offsets[b]]
+            each = sizes[own]
+            ends = np.cumsum(each)
+            ids = pool[np.arange(each.sum()) + np.repeat(first[own] - ends + each, each)]
+            yield int(a), np.insert(ids, np.cumsum(lengths[a:b] - 1), end_id), lengths[a:b]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
@@ -108,18 +141,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        tokenizer, part, block = Tokenizer.from_str(model.value), TaskContext.get().partitionId(), 0
+        encode, part, block = WordEncoder(Tokenizer.from_str(model.value)), TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids, lengths = encode_texts(batch["text"], tokenizer)
-            ids = np.insert(ids, np.cumsum(lengths), end_id)
-            lengths = lengths + 1
-            ends = np.cumsum(lengths)
-            cuts = np.flatnonzero(np.diff(ends // BLOCK_IDS, prepend=0)) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(lengths)]):
-                if a < b:
-                    row = [part, block, batch["doc_id"][a:b].to_pylist(), lengths[a:b], pack(ids[ends[a] - lengths[a] : ends[b - 1]])]
-                    yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names)
-                    block += 1
+            for at, ids, lengths in encode_texts(batch["text"], encode, end_id):
+                row = [part, block, batch["doc_id"][at : at + len(lengths)].to_pylist(), lengths, pack(ids)]
+                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names)
+                block += 1
 
     names = ["part", "block", "doc_ids", "lengths", "words"]
     types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
