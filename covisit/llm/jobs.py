@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covisit.jobs.tables import read_table
-from covisit.llm import decontaminate, line_dedup, pieces, quality, simhash, token_files, url_filter
+from covisit.llm import decontaminate, line_dedup, neighbours, personal_data, pieces, quality, simhash, token_files, url_filter
 from covisit.session import new_run_dir
 
 #: Sites by host and path start; the longest that fits decides.
@@ -21,6 +21,12 @@ BLOCKED_WORDS = ["ads", "adult", "bets", "casino", "pills", "spam"]
 END_ID = 1
 
 
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    table = read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"])
+    return neighbours.nearest(table, F.col("vec_id") % 20 == 0, k=20)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the ids is held out from learning."""
     held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(5)) == 0
@@ -29,6 +35,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    found = personal_data.personal_spans(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.array_remove(F.transform("base", lambda s: s["kind"] == F.lit(kind)), False)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token files of all documents, read back: each one's place, length and checksum."""
     path, tokenizer_dir = new_run_dir(spark, "tokens"), tokenizer_dir or os.environ["TOKENIZER_DIR"]
