@@ -23,6 +23,10 @@ from covisit.shipping import ship_by_value
 #: Ids in a word and bits for each, by selector.  Selector 0: the next word is one id as it is.
 LAYOUT = [(1, 64), (120, 0), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60)]
 BLOCK_IDS = 1 << 18
+#: Texts encoded together, in bytes.
+SLICE_BYTES = 8_000_000
+#: Signs at the end of a word: the same ids as on their own, and the word is met more often without.
+SIGNS = r"(\p{L})([!-&(-/:-@\[-`{-~]+)\s"
 BLOCKS = "part int, block int, doc_ids array<long>, lengths array<long>, words binary"
 
 ship_by_value(__name__)
@@ -35,8 +39,12 @@ def pack(ids: np.ndarray) -> bytes:
     selector, at = np.zeros(len(ids), np.uint8), np.arange(len(ids))
     for s in range(len(LAYOUT) - 1, 0, -1):  # the densest that fits is written last
         count, bits = LAYOUT[s]
-        wide = np.where(ids >> np.uint64(bits) > 0, at, len(ids))
-        selector[np.minimum.accumulate(wide[::-1])[::-1] - at >= count] = s
+        wide = np.concatenate([[-1], np.flatnonzero(ids >> np.uint64(bits)), [len(ids)]])
+        gaps = np.diff(wide)  # the narrow ids before each wide one, and itself
+        for i in np.flatnonzero(gaps > count) if len(wide) > len(ids) // 2 else ():
+            selector[wide[i] + 1 : wide[i + 1] - count + 1] = s
+        if len(wide) <= len(ids) // 2:
+            selector[np.repeat(wide[1:], gaps)[: len(ids)] - at >= count] = s
     counts = np.array([c for c, _ in LAYOUT])[selector].tolist()
     starts, i = [], 0
     while i < n:
@@ -80,7 +88,7 @@ def unpack(data: bytes, n: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes words; the tokenizer must not join text across spaces nor split runs of letters.
+    """Encodes words; the tokenizer must not join text across white space nor split runs of letters.
 
     Words of common Latin letters go straight to the tokenizer's merge model, with the
     letters as its own first steps turn them out.  All others take those steps themselves.
@@ -114,8 +122,8 @@ def encode_texts(texts: pa.Array, encode: WordEncoder, end_id: int, block_ids: i
     Each distinct word is encoded once.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
-    texts = pc.replace_substring_regex(texts, r"([A-Za-z])([.,]) ", r"\1 \2 ")  # shares the words before them
-    split = pc.split_pattern(texts, " ")
+    texts = pc.replace_substring_regex(texts, SIGNS, r"\1 \2 ")
+    split = pc.ascii_split_whitespace(texts)
     words = pc.list_flatten(split).dictionary_encode()
     pool, sizes = encode(words.dictionary.to_pylist())
     first, word, offsets = np.cumsum(sizes) - sizes, words.indices.to_numpy(), split.offsets.to_numpy()
@@ -130,6 +138,15 @@ def encode_texts(texts: pa.Array, encode: WordEncoder, end_id: int, block_ids: i
             yield int(a), np.insert(ids, np.cumsum(lengths[a:b] - 1), end_id), lengths[a:b]
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches in parts with about ``size`` bytes of text, so that memory stays bounded."""
+    for batch in batches:
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+        cuts = np.flatnonzero(np.diff(part)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(part)]):
+            yield batch.slice(a, b - a)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Writes every document's ids and an ``end_id``, in ascending order of ``doc_id``.
 
@@ -142,7 +159,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         from tokenizers import Tokenizer
 
         encode, part, block = WordEncoder(Tokenizer.from_str(model.value)), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in slices(batches):
             for at, ids, lengths in encode_texts(batch["text"], encode, end_id):
                 row = [part, block, batch["doc_id"][at : at + len(lengths)].to_pylist(), lengths, pack(ids)]
                 yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names)
