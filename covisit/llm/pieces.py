@@ -25,8 +25,7 @@ from covisit.shipping import ship_by_value
 #: Characters of a chunk; texts up to this length are encoded in one go.
 CHUNK = 1 << 16
 #: Words whose pieces a task remembers, and the score of no path.
-REMEMBERED, NEVER = 200_000, -(1 << 60)
-PAIR = [2]
+REMEMBERED, NEVER = 400_000, -(1 << 60)
 UNITS = re.compile(r" *[^ ]+| +")
 
 ship_by_value(__name__)
@@ -46,27 +45,38 @@ class Pieces:
         self.unknown = min(self.scores.values(), default=0) - 10_000_000
         if any(" " in piece.lstrip(" ") for piece in self.scores):
             raise ValueError("a piece spans words")
-        lengths: dict[str, set[int]] = {}
+        self.longer: dict[str, set[int]] = {}  # lengths of the pieces of over four characters by their start
         for piece in self.scores:
-            lengths.setdefault(piece[:3], {2}).add(len(piece))
-        self.lengths = {start: sorted(found - {1}) for start, found in lengths.items()}  # of pieces by their start
+            if len(piece) > 4:
+                self.longer.setdefault(piece[:4], set()).add(len(piece))
+        self.starts: dict[str, tuple[list[tuple[int, int]], list[int]]] = {}
         self.text = {i: p.encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
 
+    def starting(self, four: str) -> tuple[list[tuple[int, int]], list[int]]:
+        """Lengths and scores of the pieces at the start of up to four characters, and lengths to try beyond."""
+        found = [(1, self.scores.get(four[0], self.unknown))]
+        found += [(n, self.scores[four[:n]]) for n in range(2, len(four) + 1) if four[:n] in self.scores]
+        result = found, sorted(self.longer.get(four, ()))
+        if len(self.starts) < REMEMBERED:
+            self.starts[four] = result
+        return result
+
     def best(self, text: str, limit: int | None = None) -> tuple[int, list[int]]:
         """The best score and its ids; no piece may start at or after ``limit``.
 
         Characters outside the vocabulary become their UTF-8 bytes.  Of equal scores, the
         longer last piece wins.
         """
-        n, score_of, lengths = len(text), self.scores.get, self.lengths.get
+        n, score_of, starts = len(text), self.scores.get, self.starts.get
         total, start = [NEVER] * (n + 1), [0] * (n + 1)
         total[0] = 0
         for i in range(n if limit is None else min(limit, n)):
-            here = total[i]
-            score = here + score_of(text[i], self.unknown)
-            if score > total[i + 1]:
-                total[i + 1], start[i + 1] = score, i
-            for length in lengths(text[i : i + 3], PAIR):
+            here, four = total[i], text[i : i + 4]
+            short, longer = starts(four) or self.starting(four)
+            for length, score in short:
+                if here + score > total[i + length]:
+                    total[i + length], start[i + length] = here + score, i
+            for length in longer:
                 j = i + length
                 if j <= n and (score := score_of(text[i:j])) is not None and here + score > total[j]:
                     total[j], start[j] = here + score, i

@@ -26,7 +26,8 @@ BLOCK_IDS = 1 << 18
 #: Texts encoded together, in bytes.
 SLICE_BYTES = 8_000_000
 #: Signs at the end of a word: the same ids as on their own, and the word is met more often without.
-SIGNS = r"(\p{L})([!-&(-/:-@\[-`{-~]+)\s"
+#: Not >, which ends special tokens.
+SIGNS = r"(\p{L})([!-&(-/:-=?@\[-`{-~]+)\s"
 BLOCKS = "part int, block int, doc_ids array<long>, lengths array<long>, words binary"
 
 ship_by_value(__name__)
