@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covisit.jobs.tables import read_table
-from covisit.llm import decontaminate, line_dedup, neighbours, personal_data, pieces, quality, simhash, token_files, url_filter
+from covisit.llm import decontaminate, line_dedup, neighbours, personal_data, pieces, quality, simhash, substrings, token_files, url_filter
 from covisit.session import new_run_dir
 
 #: Sites by host and path start; the longest that fits decides.
@@ -27,6 +27,12 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.nearest(table, F.col("vec_id") % 20 == 0, k=20)
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without passages of 20 words or more that start earlier elsewhere."""
+    found = substrings.without_repeats(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    return found.select("doc_id", "n_words", "n_removed", F.col("sha256").alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the ids is held out from learning."""
     held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(5)) == 0
