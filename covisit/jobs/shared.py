@@ -60,4 +60,6 @@ def related_event_types_one_day(spark: SparkSession, tables_dir: str, day: str =
 def related_prop_keys_by_user(spark: SparkSession, tables_dir: str, key: str = "k") -> DataFrame:
     """Values of one top-level JSON property seen by the same users, over all events."""
     events = read_table(spark, tables_dir, "events", ["user_id", "props"])
-    return related_items(interactions(events, "user_id", F.get_json_object("props", f"$.{key}")))
+    # As the only element of an array, text after the first value no longer parses.
+    whole = F.json_array_length(F.concat(F.lit("["), "props", F.lit("]"))) == 1
+    return related_items(interactions(events, "user_id", F.when(whole, F.get_json_object("props", f"$.{key}"))))

@@ -42,8 +42,11 @@ def eligible_interactions(
 ) -> DataFrame:
     """Distinct interactions of users whose basket size is within the limits.
 
-    A user over ``max_items`` is removed whole, never truncated.
+    A user over ``max_items`` is removed whole, never truncated.  Its rows beyond
+    ``max_items + 1`` are dropped before the shuffle: they can't change that.
     """
+    number = F.row_number().over(Window.partitionBy(*by, USER).orderBy(ITEM))
+    distinct_ui = distinct_ui.withColumn("_number", number).where(F.col("_number") <= max_items + 1).drop("_number")
     size = F.count(F.lit(1)).over(Window.partitionBy(*by, USER))
     return (
         distinct_ui.withColumn(BASKET_SIZE, size)

@@ -151,3 +151,19 @@ def test_hash_collision_fails_instead_of_merging(spark):
     # Every one-letter id gets the same hash, so counts would merge.
     with pytest.raises(Exception, match="collision"):
         hashed_pair_totals(ui, 1, item_hash=F.length).collect()
+
+
+def test_crawler_rows_are_cut_before_the_shuffle_by_user(spark):
+    from covisit.operators.baskets import eligible_interactions
+
+    ui = spark.createDataFrame([("u", "i")], "user_id string, item_id string")
+    plan = eligible_interactions(ui, 2, 99)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan[plan.rindex("Exchange hashpartitioning(user_id") :]
+
+
+def test_text_after_a_json_value_is_ignored(spark, scratch):
+    from covisit.jobs.shared import related_prop_keys_by_user
+
+    props = ['{"k": "a"}', '{"k": "b"}', '{"k": "c"} x', '{"k": "d"}, {}', None]
+    spark.createDataFrame([(u, p) for u in range(3) for p in props], "user_id long, props string").write.parquet(f"{scratch}/events.parquet")
+    assert {r.item_id for r in related_prop_keys_by_user(spark, scratch).collect()} == {"a", "b"}

@@ -113,6 +113,27 @@ def test_backfill_and_restart(spark, scratch):
     assert rows(plans.restart_missing_days(spark, source, out, f"{scratch}/stage3")) == rows(again)
 
 
+def test_backfill_of_a_day_without_input_keeps_its_output(spark, scratch):
+    logs, out = f"{scratch}/in", f"{scratch}/out"
+    _write_log_day(spark, logs, "20240115", _x3())
+    source = LogFolders(spark, logs)
+    before = rows(plans.backfill(spark, source, out, f"{scratch}/a"))
+    _write_log_day(spark, f"{scratch}/other", "20240116", _x3())
+    with pytest.raises(MissingInputDay):
+        plans.backfill(spark, LogFolders(spark, f"{scratch}/other"), out, f"{scratch}/b", ["20240115", "20240116"])
+    assert before and rows(read_all_records(spark, out)) == before
+
+
+def test_resumed_run_publishes_what_a_failed_store_missed(spark, scratch):
+    logs, out, store = f"{scratch}/in", f"{scratch}/out", f"{scratch}/store"
+    _write_log_day(spark, logs, "20240115", _x3())
+    source = LogFolders(spark, logs)
+    with pytest.raises(Exception):
+        plans.staged_refresh(spark, source, f"{scratch}/work", out, "2024-01-16", store=_UnreachableStore())
+    got = plans.staged_refresh(spark, source, f"{scratch}/work", out, "2024-01-16", store=DirectoryStore(store))
+    assert {r.key for r in got.collect()} == {r[0] for r in read_store_state(spark, store).collect()} != set()
+
+
 def test_unreachable_store_fails_the_job(spark, scratch):
     logs = f"{scratch}/in"
     _write_log_day(spark, logs, "20240115", _x3())
