@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covisit.session import new_run_dir
+from covisit.llm.stored import stored
 from covisit.shipping import ship_by_value
 
 #: Words of a window and of a hashed run, windows in a segment at most, segments in a shard.
@@ -62,13 +63,21 @@ class FMIndex:
             at = np.where(symbols >> bit & 1, zeros + ones, at - ones)
         return at
 
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each row of ``patterns``, the range of suffixes that start with it."""
-        low, high = np.zeros(len(patterns), np.int64), np.full(len(patterns), len(self.suffixes))
-        for symbols in patterns.T[::-1]:
-            low = self.first[symbols] + self._down(symbols, low) - self.origin[symbols]
-            high = self.first[symbols] + self._down(symbols, high) - self.origin[symbols]
-        return low, high
+    def search(self, patterns: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """For each row of ``patterns``, the range of suffixes that start with it.
+
+        Patterns found fewer than ``least`` times get an empty range; their search ends early.
+        """
+        ranges = np.zeros((2, len(patterns)), np.int64)
+        live, low, high = np.arange(len(patterns)), ranges[0], ranges[0] + len(self.suffixes)
+        for column in patterns.T[::-1]:
+            symbols = column[live]
+            begin = self.first[symbols] - self.origin[symbols]
+            low, high = begin + self._down(symbols, low), begin + self._down(symbols, high)
+            often = high - low >= least
+            live, low, high = live[often], low[often], high[often]
+        ranges[:, live] = low, high
+        return ranges[0], ranges[1]
 
 
 def repeats_in_shard(rows: pd.DataFrame, window: int = WINDOW) -> np.ndarray:
@@ -82,15 +91,17 @@ def repeats_in_shard(rows: pd.DataFrame, window: int = WINDOW) -> np.ndarray:
     offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     at = starts[segment] + offset
     index = FMIndex(text)
-    low, _ = index.search(text[at[:, None] + np.arange(window)])
+    low, high = index.search(text[at[:, None] + np.arange(window)], least=2)
+    found = np.flatnonzero(high > low)
     place = [rows[c].to_numpy()[segment] for c in ("version", "doc_id", "known")]
     order = np.lexsort([rows["start"].to_numpy()[segment] + offset, *place])
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
     first = np.full(len(index.suffixes), len(order))
-    np.minimum.at(first, low, rank)
+    np.minimum.at(first, low[found], rank[found])
+    later = found[first[low[found]] < rank[found]]
     gone = np.zeros(len(rows), np.int64)
-    np.bitwise_or.at(gone, segment, (first[low] < rank).astype(np.int64) << offset)
+    np.bitwise_or.at(gone, segment[later], 1 << offset[later])
     return gone
 
 
@@ -101,7 +112,7 @@ def find_segments(texts: pa.Array, window: int = WINDOW) -> pd.DataFrame:
     real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
     row = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))[real]
     words = flat.filter(pa.array(real)).dictionary_encode()
-    hashes = pd.util.hash_array(np.array(words.dictionary.to_pylist(), object), categorize=False)[words.indices.to_numpy()] if len(words) else np.zeros(0, np.uint64)
+    hashes = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)[words.indices.to_numpy()] if len(words) else np.zeros(0, np.uint64)
     total = len(hashes) - window + 1
     if total <= 0:
         return pd.DataFrame({"row": [], "start": [], "n": [], "key": []}, dtype=np.int64)
@@ -121,6 +132,23 @@ def find_segments(texts: pa.Array, window: int = WINDOW) -> pd.DataFrame:
     return pd.DataFrame({"row": row_of[cut], "start": (inside - begins[row_of])[cut], "n": np.diff(np.append(cut, len(keys))), "key": keys[cut].view(np.int64)})
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``size`` at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, size):
+            yield batch.slice(at, size)
+
+
+def split_words(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "replace").split()
+
+
+def flat_parts(parts: pa.Array, value: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The row, ``start``, ``n`` and ``value`` of every segment in lists of segments."""
+    flat = pc.list_flatten(parts)
+    return pc.list_parent_indices(parts).to_numpy(), *(pc.struct_field(flat, name).to_numpy() for name in ("start", "n", value))
+
+
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``(doc_id, n_words, n_removed, text, sha256)``: each document without repeated passages.
 
@@ -128,33 +156,31 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     smaller ``doc_id`` (null first) or higher up.  Kept words are joined by single spaces.
     Null and empty texts have no words.  Identical rows count as one document.
     """
-    spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    path = new_run_dir(spark, "passages")
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                found = find_segments(batch["text"], window)
-                own = batch.select(["doc_id", "version"]).take(pa.array(found["row"], pa.int64()))
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found["start"], pa.int32()), pa.array(found["n"], pa.int32()), pa.array(found["key"], pa.int64())], ["doc_id", "version", "start", "n", "key"])
-
-    found = docs.mapInArrow(segments, "doc_id long, version long, start int, n int, key long")
+        for batch in slices(batches, 1000):
+            found = find_segments(batch["text"], window)
+            own = batch.select(["doc_id", "version"]).take(pa.array(found["row"], pa.int64()))
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found["start"], pa.int32()), pa.array(found["n"], pa.int32()), pa.array(found["key"], pa.int64())], ["doc_id", "version", "start", "n", "key"])
+
+    found = stored(docs.mapInArrow(segments, "doc_id long, version long, start int, n int, key long"), "segments")
     repeated = found.groupBy("key").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1").select("key")
     wanted = found.join(repeated, "key", "left_semi").groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n", "key")).alias("parts"))
+    wanted = stored(wanted, "repeated-segments")
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, version, text, parts in zip(batch["doc_id"], batch["version"], batch["text"], batch["parts"]):
-                words = text.encode("utf-8", "replace").split()
-                rows = [(p["start"], p["n"], p["key"], b" ".join(words[p["start"] : p["start"] + p["n"] + window - 1]).decode()) for p in parts]
-                yield pd.DataFrame(rows, columns=["start", "n", "key", "words"]).assign(doc_id=pd.array([None if pd.isna(doc_id) else int(doc_id)] * len(rows), "Int64"), version=version)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 200):
+            row, start, n, key = flat_parts(batch["parts"], "key")
+            words = [split_words(text) for text in batch["text"].to_pylist()]
+            runs = [b" ".join(words[r][s:e]) for r, s, e in zip(row.tolist(), start.tolist(), (start + n + window - 1).tolist())]
+            own = batch.select(["doc_id", "version"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(start), pa.array(n), pa.array(key), pa.array(runs, pa.binary()).cast(pa.string())], ["doc_id", "version", "start", "n", "key", "words"])
 
     same = lambda a, b: F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.version") == F.col(f"{b}.version"))
     texts = docs.alias("d").join(wanted.alias("w"), same("d", "w")).select("d.*", "w.parts")
-    texts.mapInPandas(cut, "doc_id long, version long, start int, n int, key long, words string").withColumn("segment", F.xxhash64("key", "words")).write.parquet(path)
-    places = spark.read.parquet(path)
+    places = texts.mapInArrow(cut, "doc_id long, version long, start int, n int, key long, words string")
+    places = stored(places.withColumn("segment", F.xxhash64("key", "words")), "passages")
 
     shards = places.count() // SHARD + 1
     place = F.struct(*PLACE)
@@ -168,22 +194,26 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     first = (F.coalesce("p.doc_id", F.lit(0)) == F.col("m.doc_id")) & (F.col("p.doc_id").isNotNull() == F.col("known")) & (F.col("p.version") == F.col("m.version")) & (F.col("p.start") == F.col("m.start"))
     marked = places.drop("words").alias("p").join(marked.alias("m"), (F.col("p.key") == F.col("m.key")) & (F.col("p.segment") == F.col("m.segment")))
     marked = marked.select("p.doc_id", "p.version", "p.start", "p.n", F.when(first, F.col("gone")).otherwise(-1).alias("gone")).where("gone != 0")
-    marked = marked.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n", "gone")).alias("parts"))
+    marked = stored(marked.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n", "gone")).alias("parts")), "repeats")
 
-    def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 200):
+            row, start, n, gone = flat_parts(batch["parts"], "gone")
+            part, offset = np.nonzero((gone[:, None] >> np.arange(RUN) & 1).astype(bool) & (np.arange(RUN) < n[:, None]))
+            begins, bounds = start[part] + offset, np.searchsorted(row[part], np.arange(batch.num_rows + 1))
             rows = []
-            for text, parts in zip(batch["text"], batch["parts"]):
-                words = (text or "").encode("utf-8", "replace").split()
-                edges = np.zeros(len(words) + 1, np.int64)
-                for p in parts if parts is not None else ():
-                    at = p["start"] + np.flatnonzero([p["gone"] >> i & 1 for i in range(p["n"])])
-                    np.add.at(edges, at, 1)
-                    np.add.at(edges, at + window, -1)
-                gone = np.cumsum(edges)[:-1] > 0
-                kept = b" ".join(w for w, g in zip(words, gone) if not g)
-                rows.append((len(words), int(gone.sum()), kept.decode(), hashlib.sha256(kept).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_words", "n_removed", "text", "sha256"]).assign(doc_id=batch["doc_id"].astype("Int64").to_numpy(object) if batch["doc_id"].isna().any() else batch["doc_id"].to_numpy())
+            for i, text in enumerate(batch["text"].to_pylist()):
+                words, removed = split_words(text), 0
+                kept = words
+                if bounds[i] < bounds[i + 1]:
+                    at, size = begins[bounds[i] : bounds[i + 1]], len(words) + 1
+                    keep = np.cumsum(np.bincount(at, minlength=size) - np.bincount(at + window, minlength=size))[:-1] == 0
+                    kept = list(compress(words, keep.tolist()))
+                    removed = len(words) - len(kept)
+                joined = b" ".join(kept)
+                rows.append((len(words), removed, joined.decode(), hashlib.sha256(joined).hexdigest()))
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.string()))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_words", "n_removed", "text", "sha256"])
 
     whole = docs.alias("d").join(marked.alias("m"), same("d", "m"), "left").select("d.doc_id", "d.text", "m.parts")
-    return whole.mapInPandas(remove, "doc_id long, n_words long, n_removed long, text string, sha256 string")
+    return whole.mapInArrow(remove, "doc_id long, n_words long, n_removed long, text string, sha256 string")
