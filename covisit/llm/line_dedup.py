@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covisit.session import new_run_dir
+from covisit.llm.stored import stored
 from covisit.shipping import ship_by_value
 
 #: Shorter lines must be equal: one letter makes another word of them.
@@ -95,10 +95,8 @@ def _variant_rows(lines: DataFrame) -> DataFrame:
 def near_repeats(lines: DataFrame, min_near: int = MIN_NEAR) -> DataFrame:
     """``(h1, h2)`` of the lines that have an earlier line within one edit."""
     long = lines.where(F.length("line") >= min_near - 1)
-    path = new_run_dir(lines.sparkSession, "lines")
     place = F.struct(*PLACE)
-    long.join(sharing_lines(long, 2), LINE).groupBy(*LINE).agg(F.min(place).alias("first"), F.min("line").alias("line")).write.parquet(path)
-    texts = lines.sparkSession.read.parquet(path)
+    texts = stored(long.join(sharing_lines(long, 2), LINE).groupBy(*LINE).agg(F.min(place).alias("first"), F.min("line").alias("line")), "lines")
     close = texts.join(sharing_lines(texts, 16), LINE, "left_semi")
 
     keys = _variant_rows(close)

@@ -26,6 +26,9 @@ from covisit.shipping import ship_by_value
 CHUNK = 1 << 16
 #: Words whose pieces a task remembers, and the score of no path.
 REMEMBERED, NEVER = 400_000, -(1 << 60)
+#: Words of one length worked out side by side: their most characters, and how many make it worth it.
+SHORT, MANY = 32, 50
+BASE, MIX, SLOT_BITS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), 20
 UNITS = re.compile(r" *[^ ]+| +")
 
 ship_by_value(__name__)
@@ -50,8 +53,73 @@ class Pieces:
             if len(piece) > 4:
                 self.longer.setdefault(piece[:4], set()).add(len(piece))
         self.starts: dict[str, tuple[list[tuple[int, int]], list[int]]] = {}
+        hashes = np.array([self._hash(piece) for piece in self.scores], np.uint64)
+        order = np.argsort(hashes)
+        self.names = [*np.array(list(self.scores), object)[order], ""]
+        self.hashes = hashes[order]
+        self.values = np.append(np.array(list(self.scores.values()), np.int64)[order], NEVER)  # the last is for no piece
+        self.slots = np.zeros(1 << SLOT_BITS, bool)
+        self.slots[self._slot(hashes)] = True
         self.text = {i: p.encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
 
+    @staticmethod
+    def _hash(piece: str) -> int:
+        found = 0
+        for c in piece:
+            found = (found * int(BASE) + ord(c) + 1) % (1 << 64)
+        return found
+
+    @staticmethod
+    def _slot(hashes: np.ndarray) -> np.ndarray:
+        return ((hashes ^ hashes >> np.uint64(32)) * MIX) >> np.uint64(64 - SLOT_BITS)
+
+    def _numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash among the pieces, or the place after them."""
+        found = np.full(hashes.shape, len(self.hashes))
+        maybe = np.nonzero(self.slots[self._slot(hashes)])
+        wanted = hashes[maybe]
+        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        found[maybe] = np.where(self.hashes[at] == wanted, at, len(self.hashes))
+        return found
+
+    def best_of_length(self, words: list[str], n: int) -> list[tuple[int, list[int]]]:
+        """``best`` of many words with ``n`` characters each."""
+        codes = np.array(words, f"U{n}").view(np.uint32).reshape(-1, n).T.astype(np.uint64) + np.uint64(1)
+        each, hashes = np.arange(len(words)), np.zeros((n, len(words)), np.uint64)
+        total, start, piece = np.zeros((3, n + 1, len(words)), np.int64)
+        for end in range(1, n + 1):
+            low = max(0, end - self.width)
+            hashes[low:end] = hashes[low:end] * BASE + codes[end - 1]
+            numbers = self._numbers(hashes[low:end])
+            options = total[low:end] + self.values[numbers]
+            first = options.argmax(axis=0)  # of equal scores, the longest last piece
+            total[end], start[end], piece[end] = np.maximum(options[first, each], NEVER), low + first, numbers[first, each]
+        at, steps = np.full(len(words), n), []
+        while at.any():
+            steps.append(np.where(at > 0, piece[at, each], -1))
+            at = start[at, each]
+        path = np.stack(steps[::-1], axis=1)
+        names = list(map(self.names.__getitem__, path[path >= 0].tolist()))
+        ends = np.cumsum((path >= 0).sum(axis=1)).tolist()
+        found = []
+        for word, score, a, b in zip(words, total[n].tolist(), [0, *ends], ends):
+            whole = "".join(names[a:b]) == word  # not so with characters outside the vocabulary
+            found.append((score, [self.ids[name] for name in names[a:b]]) if whole else self.best(word))
+        return found
+
+    def learn(self, words: set[str]) -> None:
+        """Remembers the best pieces of ``words``, in place of earlier ones if they are too many."""
+        new = words - self.seen.keys()
+        if len(self.seen) + len(new) > REMEMBERED:
+            self.seen.clear()
+            new = words
+        lengths: dict[int, list[str]] = {}
+        for word in new:
+            lengths.setdefault(len(word), []).append(word)
+        for n, group in lengths.items():
+            if n <= SHORT and len(group) >= MANY and self.scores:
+                self.seen.update(zip(group, self.best_of_length(group, n)))
+
     def starting(self, four: str) -> tuple[list[tuple[int, int]], list[int]]:
         """Lengths and scores of the pieces at the start of up to four characters, and lengths to try beyond."""
         found = [(1, self.scores.get(four[0], self.unknown))]
@@ -89,8 +157,10 @@ class Pieces:
 
     def words(self, text: str) -> tuple[int, list[int]]:
         """Like ``best`` for a text that starts where no piece crosses: word by word."""
-        total, ids = 0, []
-        for word in UNITS.findall(text):
+        total, ids, units = 0, [], UNITS.findall(text)
+        if len(units) > CHUNK // 32:
+            self.learn(set(units))
+        for word in units:
             found = self.seen.get(word)
             if found is None:
                 found = self.best(word)
@@ -173,6 +243,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start : start + 500]
+                shared.value.learn({word for t in part["text"] for word in UNITS.findall(" " + t)})
                 yield pd.DataFrame({"doc_id": part["doc_id"], "ids": [np.array(shared.value.words(" " + t)[1] if t else [], np.int32) for t in part["text"]]})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -58,3 +58,12 @@ def test_best_score_equals_brute_force():
 
 def test_empty_table(spark, model):
     assert encode_documents(spark.createDataFrame([], DOCS), model).count() == 0
+
+
+def test_words_side_by_side_equal_one_by_one(model):
+    rng = random.Random(8)
+    words = {" " + "".join(rng.choice("theanrsiouéß日▁'") for _ in range(rng.randint(1, 12))) for _ in range(3000)}
+    model.seen.clear()
+    model.learn(words)
+    assert len(model.seen) > 2500
+    assert all(found == model.best(word) for word, found in model.seen.items())
