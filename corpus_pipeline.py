@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from covisit.jobs.tables import read_table
 from covisit.llm import decontaminate, line_dedup, pieces, quality, simhash
-from covisit.session import new_run_dir
+from covisit.llm.stored import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,9 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents table, each written to the shared work folder."""
-    path = new_run_dir(spark, "corpus")
     docs = read_table(spark, tables_dir, "documents")
-    for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{path}/{i}")
-        docs = spark.read.parquet(f"{path}/{i}")
+    for _, stage in STAGES:
+        docs = stored(stage(spark, docs, tables_dir), "corpus")
     return docs
