@@ -16,6 +16,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ from covisit.shipping import ship_by_value
 CHUNK = 1 << 16
 #: Words whose pieces a task remembers, and the score of no path.
 REMEMBERED, NEVER = 400_000, -(1 << 60)
-#: Words of one length worked out side by side: their most characters, and how many make it worth it.
-SHORT, MANY = 32, 50
+#: The most characters of words that are worked out side by side.
+SHORT = 32
 BASE, MIX, SLOT_BITS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), 20
 UNITS = re.compile(r" *[^ ]+| +")
 
@@ -53,11 +55,11 @@ class Pieces:
             if len(piece) > 4:
                 self.longer.setdefault(piece[:4], set()).add(len(piece))
         self.starts: dict[str, tuple[list[tuple[int, int]], list[int]]] = {}
-        hashes = np.array([self._hash(piece) for piece in self.scores], np.uint64)
+        known = {chr(b): (self.unknown, i) for b, i in enumerate(self.byte_ids[:128])} | {p: (score, self.ids[p]) for p, score in self.scores.items()}
+        hashes = np.array([self._hash(piece) for piece in known], np.uint64)
         order = np.argsort(hashes)
-        self.names = [*np.array(list(self.scores), object)[order], ""]
         self.hashes = hashes[order]
-        self.values = np.append(np.array(list(self.scores.values()), np.int64)[order], NEVER)  # the last is for no piece
+        self.values, self.numbers = np.append(np.array(list(known.values()), np.int64)[order], [[NEVER, -1]], axis=0).T  # the last is for no piece
         self.slots = np.zeros(1 << SLOT_BITS, bool)
         self.slots[self._slot(hashes)] = True
         self.text = {i: p.encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
@@ -73,7 +75,7 @@ class Pieces:
     def _slot(hashes: np.ndarray) -> np.ndarray:
         return ((hashes ^ hashes >> np.uint64(32)) * MIX) >> np.uint64(64 - SLOT_BITS)
 
-    def _numbers(self, hashes: np.ndarray) -> np.ndarray:
+    def _places(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each hash among the pieces, or the place after them."""
         found = np.full(hashes.shape, len(self.hashes))
         maybe = np.nonzero(self.slots[self._slot(hashes)])
@@ -82,43 +84,52 @@ class Pieces:
         found[maybe] = np.where(self.hashes[at] == wanted, at, len(self.hashes))
         return found
 
-    def best_of_length(self, words: list[str], n: int) -> list[tuple[int, list[int]]]:
-        """``best`` of many words with ``n`` characters each."""
-        codes = np.array(words, f"U{n}").view(np.uint32).reshape(-1, n).T.astype(np.uint64) + np.uint64(1)
+    def best_of_length(self, words: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many words with ``n`` characters each, one after the other, and their counts.
+
+        Words with characters outside both ASCII and the vocabulary get a count of 0.
+        """
+        codes = words.astype(f"U{n}").view(np.uint32).reshape(-1, n).T.astype(np.uint64) + np.uint64(1)
         each, hashes = np.arange(len(words)), np.zeros((n, len(words)), np.uint64)
         total, start, piece = np.zeros((3, n + 1, len(words)), np.int64)
         for end in range(1, n + 1):
             low = max(0, end - self.width)
             hashes[low:end] = hashes[low:end] * BASE + codes[end - 1]
-            numbers = self._numbers(hashes[low:end])
-            options = total[low:end] + self.values[numbers]
+            places = self._places(hashes[low:end])
+            options = total[low:end] + self.values[places]
             first = options.argmax(axis=0)  # of equal scores, the longest last piece
-            total[end], start[end], piece[end] = np.maximum(options[first, each], NEVER), low + first, numbers[first, each]
+            total[end], start[end], piece[end] = np.maximum(options[first, each], NEVER), low + first, self.numbers[places[first, each]]
         at, steps = np.full(len(words), n), []
         while at.any():
             steps.append(np.where(at > 0, piece[at, each], -1))
             at = start[at, each]
         path = np.stack(steps[::-1], axis=1)
-        names = list(map(self.names.__getitem__, path[path >= 0].tolist()))
-        ends = np.cumsum((path >= 0).sum(axis=1)).tolist()
-        found = []
-        for word, score, a, b in zip(words, total[n].tolist(), [0, *ends], ends):
-            whole = "".join(names[a:b]) == word  # not so with characters outside the vocabulary
-            found.append((score, [self.ids[name] for name in names[a:b]]) if whole else self.best(word))
-        return found
-
-    def learn(self, words: set[str]) -> None:
-        """Remembers the best pieces of ``words``, in place of earlier ones if they are too many."""
-        new = words - self.seen.keys()
-        if len(self.seen) + len(new) > REMEMBERED:
-            self.seen.clear()
-            new = words
-        lengths: dict[int, list[str]] = {}
-        for word in new:
-            lengths.setdefault(len(word), []).append(word)
-        for n, group in lengths.items():
-            if n <= SHORT and len(group) >= MANY and self.scores:
-                self.seen.update(zip(group, self.best_of_length(group, n)))
+        path[total[n] <= NEVER // 2] = -1
+        return path[path >= 0], (path >= 0).sum(axis=1)
+
+    def single_spaced(self, texts: pa.Array) -> pa.Array:
+        """The ids of texts whose words are joined by one space each; every distinct word is worked out once."""
+        split = pc.split_pattern(texts.cast(pa.large_string()), " ")
+        stream = pc.list_flatten(split).dictionary_encode()
+        words = pc.binary_replace_slice(stream.dictionary, 0, 0, " ")
+        lengths, words = pc.utf8_length(words).to_numpy(), words.to_numpy(zero_copy_only=False)
+        counts, begins, pool, size = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [], 0
+        for n in np.unique(lengths[lengths <= SHORT]).tolist():
+            group = np.flatnonzero(lengths == n)
+            ids, counts[group] = self.best_of_length(words[group], n)
+            begins[group] = size + np.cumsum(counts[group]) - counts[group]
+            pool.append(ids)
+            size += len(ids)
+        for i in np.flatnonzero(counts == 0).tolist():
+            ids = self.best(words[i])[1]
+            counts[i], begins[i] = len(ids), size
+            pool.append(np.array(ids, np.int64))
+            size += len(ids)
+        at = stream.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(counts[at])])
+        ids = np.concatenate(pool).astype(np.int32)[np.repeat(begins[at] - ends[:-1], counts[at]) + np.arange(ends[-1])]
+        offsets = split.offsets.to_numpy()
+        return pa.ListArray.from_arrays(pa.array(ends[offsets - offsets[0]], pa.int32()), pa.array(ids))
 
     def starting(self, four: str) -> tuple[list[tuple[int, int]], list[int]]:
         """Lengths and scores of the pieces at the start of up to four characters, and lengths to try beyond."""
@@ -157,10 +168,8 @@ class Pieces:
 
     def words(self, text: str) -> tuple[int, list[int]]:
         """Like ``best`` for a text that starts where no piece crosses: word by word."""
-        total, ids, units = 0, [], UNITS.findall(text)
-        if len(units) > CHUNK // 32:
-            self.learn(set(units))
-        for word in units:
+        total, ids = 0, []
+        for word in UNITS.findall(text):
             found = self.seen.get(word)
             if found is None:
                 found = self.best(word)
@@ -239,12 +248,16 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
     shared = spark.sparkContext.broadcast(pieces)  # a vocabulary: a few MB
     schema = docs.select("doc_id", F.array(F.lit(0)).alias("ids")).schema
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start : start + 500]
-                shared.value.learn({word for t in part["text"] for word in UNITS.findall(" " + t)})
-                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": [np.array(shared.value.words(" " + t)[1] if t else [], np.int32) for t in part["text"]]})
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                spaced = pc.match_substring_regex(part["text"], "^ |  | $|^$")
+                plain, other = part.filter(pc.invert(spaced)), part.filter(spaced)
+                ids = [shared.value.words(" " + t)[1] if t else [] for t in other["text"].to_pylist()]
+                yield pa.RecordBatch.from_arrays([other["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+                if plain.num_rows:
+                    yield pa.RecordBatch.from_arrays([plain["doc_id"], shared.value.single_spaced(plain["text"])], ["doc_id", "ids"])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -278,7 +291,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
     traced = chunks.join(states, ["row", "no"]).mapInPandas(trace, "row long, no int, ids array<int>")
     joined = traced.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("no", "ids"))).alias("parts"))
     joined = rows.select("row", "doc_id").join(joined, "row").select("doc_id", F.flatten("parts.ids").alias("ids"))
-    return docs.where(~giant).mapInPandas(whole, schema).unionByName(joined)
+    return docs.where(~giant).mapInArrow(whole, schema).unionByName(joined)
 
 
 def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:

@@ -1,6 +1,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from covisit.llm.pieces import Pieces, decode_documents, encode_documents, load_pieces
@@ -62,8 +63,6 @@ def test_empty_table(spark, model):
 
 def test_words_side_by_side_equal_one_by_one(model):
     rng = random.Random(8)
-    words = {" " + "".join(rng.choice("theanrsiouéß日▁'") for _ in range(rng.randint(1, 12))) for _ in range(3000)}
-    model.seen.clear()
-    model.learn(words)
-    assert len(model.seen) > 2500
-    assert all(found == model.best(word) for word, found in model.seen.items())
+    word = lambda: "".join(rng.choice("theanrsiouéß日▁\n'\U0001f9ff") for _ in range(rng.choice([1, 3, 8, 12, 40])))
+    texts = [" ".join(word() for _ in range(rng.randint(1, 60))) for _ in range(100)]
+    assert model.single_spaced(pa.array(texts)[3:]).to_pylist() == [model.words(" " + t)[1] for t in texts[3:]]
