@@ -2,7 +2,7 @@
 
 Documents are cut into segments whose key depends only on the words of their windows (the
 smallest hash of an eight-word run), so equal windows always meet under one key.  Keys
-seen once are dropped.  The segments left are dealt into shards by key.  Each shard builds
+whose eight words occur once are dropped.  The segments left are dealt into shards by key.  Each shard builds
 an FM-index over a wavelet matrix, searches every window backwards in it, and learns where
 the window's words start first.
 """
@@ -106,7 +106,10 @@ def repeats_in_shard(rows: pd.DataFrame, window: int = WINDOW) -> np.ndarray:
 
 
 def find_segments(texts: pa.Array, window: int = WINDOW) -> pd.DataFrame:
-    """``(row, start, n, key)``: runs of up to ``RUN`` windows of a text with one smallest hash."""
+    """``(row, start, n, key, times)``: runs of up to ``RUN`` windows of a text with one smallest hash.
+
+    ``times`` is how often the words behind that hash occur in the segment.
+    """
     split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
     flat = pc.list_flatten(split)
     real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
@@ -115,7 +118,7 @@ def find_segments(texts: pa.Array, window: int = WINDOW) -> pd.DataFrame:
     hashes = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)[words.indices.to_numpy()] if len(words) else np.zeros(0, np.uint64)
     total = len(hashes) - window + 1
     if total <= 0:
-        return pd.DataFrame({"row": [], "start": [], "n": [], "key": []}, dtype=np.int64)
+        return pd.DataFrame({"row": [], "start": [], "n": [], "key": [], "times": []}, dtype=np.int64)
     grams = np.zeros(len(hashes) - GRAM + 1, np.uint64)
     for j in range(GRAM):
         grams = grams * BASE + hashes[j : j + len(grams)]
@@ -129,7 +132,11 @@ def find_segments(texts: pa.Array, window: int = WINDOW) -> pd.DataFrame:
     new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (row_of[1:] != row_of[:-1])])[: len(keys)]
     run = np.arange(len(keys)) - np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
     cut = np.flatnonzero(run % RUN == 0)
-    return pd.DataFrame({"row": row_of[cut], "start": (inside - begins[row_of])[cut], "n": np.diff(np.append(cut, len(keys))), "key": keys[cut].view(np.int64)})
+    n, at, key = np.diff(np.append(cut, len(keys))), inside[cut], keys[cut]
+    times = np.zeros(len(cut), np.int64)
+    for j in range(RUN + window - GRAM):
+        times += (grams[np.minimum(at + j, len(grams) - 1)] == key) & (j < n + window - GRAM)
+    return pd.DataFrame({"row": row_of[cut], "start": at - begins[row_of[cut]], "n": n, "key": key.view(np.int64), "times": times})
 
 
 def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -162,10 +169,10 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in slices(batches, 1000):
             found = find_segments(batch["text"], window)
             own = batch.select(["doc_id", "version"]).take(pa.array(found["row"], pa.int64()))
-            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found["start"], pa.int32()), pa.array(found["n"], pa.int32()), pa.array(found["key"], pa.int64())], ["doc_id", "version", "start", "n", "key"])
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found["start"], pa.int32()), pa.array(found["n"], pa.int32()), pa.array(found["key"], pa.int64()), pa.array(found["times"], pa.int32())], ["doc_id", "version", "start", "n", "key", "times"])
 
-    found = stored(docs.mapInArrow(segments, "doc_id long, version long, start int, n int, key long"), "segments")
-    repeated = found.groupBy("key").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1").select("key")
+    found = stored(docs.mapInArrow(segments, "doc_id long, version long, start int, n int, key long, times int"), "segments")
+    repeated = found.groupBy("key").agg(F.sum("times").alias("seen")).where("seen > 1").select("key")
     wanted = found.join(repeated, "key", "left_semi").groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n", "key")).alias("parts"))
     wanted = stored(wanted, "repeated-segments")
 
