@@ -5,6 +5,10 @@ smallest hash of an eight-word run), so equal windows always meet under one key.
 whose eight words occur once are dropped.  The segments left are dealt into shards by key.  Each shard builds
 an FM-index over a wavelet matrix, searches every window backwards in it, and learns where
 the window's words start first.
+
+A passage in very many documents has other neighbours in each, and so very many segments
+under one key.  Segments of such keys are taken apart, and each window finds its first place
+by a digest of all its words, which spreads the key over all tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from covisit.shipping import ship_by_value
 
 #: Words of a window and of a hashed run, windows in a segment at most, segments in a shard.
 WINDOW, GRAM, RUN, SHARD = 20, 8, 32, 20_000
+#: The most segments of a key that stay together in a shard.
+CROWD = 1000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 PLACE = ["doc_id", "version", "start"]
 
@@ -150,10 +156,10 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").split()
 
 
-def flat_parts(parts: pa.Array, value: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The row, ``start``, ``n`` and ``value`` of every segment in lists of segments."""
+def flat_parts(parts: pa.Array, *values: str) -> tuple[np.ndarray, ...]:
+    """The row, ``start``, ``n`` and ``values`` of every segment in lists of segments."""
     flat = pc.list_flatten(parts)
-    return pc.list_parent_indices(parts).to_numpy(), *(pc.struct_field(flat, name).to_numpy() for name in ("start", "n", value))
+    return pc.list_parent_indices(parts).to_numpy(), *(pc.struct_field(flat, name).to_numpy(zero_copy_only=False) for name in ("start", "n", *values))
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -172,35 +178,49 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found["start"], pa.int32()), pa.array(found["n"], pa.int32()), pa.array(found["key"], pa.int64()), pa.array(found["times"], pa.int32())], ["doc_id", "version", "start", "n", "key", "times"])
 
     found = stored(docs.mapInArrow(segments, "doc_id long, version long, start int, n int, key long, times int"), "segments")
-    repeated = found.groupBy("key").agg(F.sum("times").alias("seen")).where("seen > 1").select("key")
-    wanted = found.join(repeated, "key", "left_semi").groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n", "key")).alias("parts"))
+    repeated = found.groupBy("key").agg(F.sum("times").alias("seen")).where("seen > 1").select("key", (F.col("seen") > CROWD).alias("crowded"))
+    wanted = found.join(repeated, "key").groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n", "key", "crowded")).alias("parts"))
     wanted = stored(wanted, "repeated-segments")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
-            row, start, n, key = flat_parts(batch["parts"], "key")
+            row, start, n, key, crowded = flat_parts(batch["parts"], "key", "crowded")
             words = [split_words(text) for text in batch["text"].to_pylist()]
             runs = [b" ".join(words[r][s:e]) for r, s, e in zip(row.tolist(), start.tolist(), (start + n + window - 1).tolist())]
             own = batch.select(["doc_id", "version"]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(start), pa.array(n), pa.array(key), pa.array(runs, pa.binary()).cast(pa.string())], ["doc_id", "version", "start", "n", "key", "words"])
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(start), pa.array(n), pa.array(key), pa.array(crowded), pa.array(runs, pa.binary()).cast(pa.string())], ["doc_id", "version", "start", "n", "key", "crowded", "words"])
 
     same = lambda a, b: F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.version") == F.col(f"{b}.version"))
     texts = docs.alias("d").join(wanted.alias("w"), same("d", "w")).select("d.*", "w.parts")
-    places = texts.mapInArrow(cut, "doc_id long, version long, start int, n int, key long, words string")
+    places = texts.mapInArrow(cut, "doc_id long, version long, start int, n int, key long, crowded boolean, words string")
     places = stored(places.withColumn("segment", F.xxhash64("key", "words")), "passages")
 
     shards = places.count() // SHARD + 1
     place = F.struct(*PLACE)
-    distinct = places.groupBy("key", "segment").agg(F.min(place).alias("place"), F.min("words").alias("words"))
-    distinct = distinct.select("key", "segment", "words", F.coalesce("place.doc_id", F.lit(0)).alias("doc_id"), F.col("place.doc_id").isNotNull().alias("known"), "place.version", "place.start")
+    distinct = places.groupBy("crowded", "key", "segment").agg(F.min(place).alias("place"), F.min("words").alias("words"))
+    distinct = distinct.select("crowded", "key", "segment", "words", F.coalesce("place.doc_id", F.lit(0)).alias("doc_id"), F.col("place.doc_id").isNotNull().alias("known"), "place.version", "place.start")
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
         return shard[["key", "segment", "doc_id", "known", "version", "start"]].assign(gone=repeats_in_shard(shard, window))
 
-    marked = distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards))).applyInPandas(search, "key long, segment long, doc_id long, known boolean, version long, start int, gone long")
+    owner = ["known", "doc_id", "version", "start", "key", "segment"]
+
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1000):
+            words = [w.split(" ") for w in batch["words"].to_pylist()]
+            part, offset = np.array([(i, j) for i, w in enumerate(words) for j in range(len(w) - window + 1)]).T
+            digests = [hashlib.blake2b(" ".join(words[i][j : j + window]).encode(), digest_size=16).digest() for i, j in zip(part.tolist(), offset.tolist())]
+            own = batch.select(owner).take(pa.array(part))
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(offset, pa.int32()), pa.array(digests, pa.binary())], [*owner, "offset", "digest"])
+
+    marked = distinct.where("not crowded").groupBy(F.pmod(F.xxhash64("key"), F.lit(shards))).applyInPandas(search, "key long, segment long, doc_id long, known boolean, version long, start int, gone long")
+    windows = distinct.where("crowded").mapInArrow(take_apart, "known boolean, doc_id long, version long, start int, key long, segment long, offset int, digest binary")
+    place = F.struct("known", "doc_id", "version", (F.col("start") + F.col("offset")).alias("at"), *owner[3:], "offset")
+    kept = windows.groupBy("digest").agg(F.min(place).alias("first")).select("first.*").groupBy(*owner).agg(F.expr("~bit_or(shiftleft(1L, offset))").alias("gone"))
+    marked = marked.unionByName(kept)  # without the segments of crowded keys that keep no window
     first = (F.coalesce("p.doc_id", F.lit(0)) == F.col("m.doc_id")) & (F.col("p.doc_id").isNotNull() == F.col("known")) & (F.col("p.version") == F.col("m.version")) & (F.col("p.start") == F.col("m.start"))
-    marked = places.drop("words").alias("p").join(marked.alias("m"), (F.col("p.key") == F.col("m.key")) & (F.col("p.segment") == F.col("m.segment")))
-    marked = marked.select("p.doc_id", "p.version", "p.start", "p.n", F.when(first, F.col("gone")).otherwise(-1).alias("gone")).where("gone != 0")
+    marked = places.drop("words").alias("p").join(marked.alias("m"), (F.col("p.key") == F.col("m.key")) & (F.col("p.segment") == F.col("m.segment")), "left")
+    marked = marked.select("p.doc_id", "p.version", "p.start", "p.n", F.when(first, F.col("gone")).otherwise(-1).alias("gone")).where("gone & (shiftleft(1L, n) - 1) != 0")
     marked = stored(marked.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n", "gone")).alias("parts")), "repeats")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
