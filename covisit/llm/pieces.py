@@ -1,6 +1,9 @@
 """SentencePiece ids of documents and back, with giant documents encoded in parallel.
 
-A text's segmentation is the one whose pieces have the best total score.  That is a
+BPE models merge neighbouring pieces in a fixed order.  Each distinct word is merged once,
+and giant documents are cut between characters that no piece holds side by side.
+
+With a unigram model, a text's segmentation is the one whose pieces have the best total score.  That is a
 shortest-path problem in (max, +) algebra: a chunk of text is a matrix from how far a piece
 of the chunk before reaches into it to how far its own last piece reaches into the next.
 The product of such matrices is associative, so the chunks of a giant document are turned
@@ -13,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,6 +24,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from covisit.session import new_run_dir
 from covisit.shipping import ship_by_value
@@ -112,6 +118,15 @@ class Pieces:
         split = pc.split_pattern(texts.cast(pa.large_string()), " ")
         stream = pc.list_flatten(split).dictionary_encode()
         words = pc.binary_replace_slice(stream.dictionary, 0, 0, " ")
+        pool, begins, counts = self.each(words)
+        at = stream.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(counts[at])])
+        ids = pool[np.repeat(begins[at] - ends[:-1], counts[at]) + np.arange(ends[-1])]
+        offsets = split.offsets.to_numpy()
+        return pa.ListArray.from_arrays(pa.array(ends[offsets - offsets[0]], pa.int32()), pa.array(ids))
+
+    def each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and where each word's begin in it and how many they are."""
         lengths, words = pc.utf8_length(words).to_numpy(), words.to_numpy(zero_copy_only=False)
         counts, begins, pool, size = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [], 0
         for n in np.unique(lengths[lengths <= SHORT]).tolist():
@@ -125,11 +140,7 @@ class Pieces:
             counts[i], begins[i] = len(ids), size
             pool.append(np.array(ids, np.int64))
             size += len(ids)
-        at = stream.indices.to_numpy()
-        ends = np.concatenate([[0], np.cumsum(counts[at])])
-        ids = np.concatenate(pool).astype(np.int32)[np.repeat(begins[at] - ends[:-1], counts[at]) + np.arange(ends[-1])]
-        offsets = split.offsets.to_numpy()
-        return pa.ListArray.from_arrays(pa.array(ends[offsets - offsets[0]], pa.int32()), pa.array(ids))
+        return np.concatenate(pool).astype(np.int32), begins, counts
 
     def starting(self, four: str) -> tuple[list[tuple[int, int]], list[int]]:
         """Lengths and scores of the pieces at the start of up to four characters, and lengths to try beyond."""
@@ -189,6 +200,11 @@ class Pieces:
         score = NEVER if parts[2][0] == NEVER else sum(p[0] for p in parts)
         return score, [i for p in parts for i in p[1]]
 
+    def chunks(self, text: str, size: int) -> Iterator[tuple[int, str]]:
+        """The text in chunks of ``size`` characters, each with what a piece may reach into."""
+        for at in range(0, len(text), size):
+            yield min(size, len(text) - at), text[at : at + size + self.width - 1]
+
     def transfer(self, text: str, size: int) -> np.ndarray:
         """The chunk's matrix: best score by entry and exit."""
         found = np.full((self.width, self.width), NEVER)
@@ -211,21 +227,62 @@ class Pieces:
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+@dataclass
+class MergedPieces(Pieces):
+    """The vocabulary of a BPE model, whose own merges make the ids.
+
+    A "▁" in a text keeps its bytes, so that it comes back; the library takes it for a space.
+    """
+
+    model: SentencePieceProcessor | None = None
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        proto = ModelProto.FromString(self.model.serialized_model_proto())
+        proto.normalizer_spec.add_dummy_prefix = proto.normalizer_spec.remove_extra_whitespaces = False  # words bring their spaces
+        self.model = SentencePieceProcessor(model_proto=proto.SerializeToString())
+        self.pairs = {piece[i : i + 2] for piece in self.scores for i in range(len(piece) - 1)}
+
+    def words(self, text: str) -> tuple[int, list[int]]:
+        """The ids of a text that starts where no piece crosses; merges have no score."""
+        mark = [self.byte_ids[b] for b in "▁".encode()]
+        first, *others = self.model.encode(text.split("▁"), num_threads=1)
+        return 0, first + [i for ids in others for i in mark + ids]
+
+    def each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words = words.to_pylist()
+        found = self.model.encode(words, num_threads=1)
+        for i, word in enumerate(words):
+            if "▁" in word:
+                found[i] = self.words(word)[1]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, counts.sum()), np.cumsum(counts) - counts, counts
+
+    def chunks(self, text: str, size: int) -> Iterator[tuple[int, str]]:
+        """The text in chunks of ``size`` characters or more that no piece crosses."""
+        start = 0
+        while start < len(text):
+            end = start + size
+            while end < len(text) and text[end - 1 : end + 1] in self.pairs:
+                end += 1
+            yield len(text[start:end]), text[start:end]
+            start = end
+
+
 def load_pieces(model_file: str) -> Pieces:
     """The vocabulary of a SentencePiece model file with byte fallback.
 
-    Unigram models hold log probabilities.  BPE models hold ranks instead, from frequent to
-    rare; these are read as the log probabilities of Zipf's law.
+    Unigram models hold log probabilities, BPE models whole numbers: the order of merges.
     """
-    from sentencepiece import SentencePieceProcessor
-
     model = SentencePieceProcessor(model_file=model_file)
     normal = [i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    scores = {i: model.get_score(i) for i in normal if model.get_score(i) > -1e8}
-    if all(s == int(s) for s in scores.values()):
-        scores = {i: -np.log(2.7 - s) - np.log(np.log(len(scores))) for i, s in scores.items()}
+    scores = {i: model.get_score(i) for i in normal}
+    merged = all(s == int(s) for s in scores.values())
+    if not merged:
+        scores = {i: s for i, s in scores.items() if s > -1e8}
     names = {i: model.id_to_piece(i).replace("▁", " ") for i in scores}
-    return Pieces({p: i for i, p in names.items()}, {names[i]: round(s * 1e6) for i, s in scores.items()}, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+    parts = {p: i for i, p in names.items()}, {names[i]: round(s * 1e6) for i, s in scores.items()}, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+    return MergedPieces(*parts, model=model) if merged else Pieces(*parts)
 
 
 def scan(matrices: np.ndarray) -> list[int]:
@@ -262,9 +319,8 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                text = " " + row.text
-                for no, at in enumerate(range(0, len(text), chunk)):
-                    yield pd.DataFrame({"row": [row.row], "no": [no], "size": [min(chunk, len(text) - at)], "text": [text[at : at + chunk + shared.value.width - 1]]})
+                for no, (size, text) in enumerate(shared.value.chunks(" " + row.text, chunk)):
+                    yield pd.DataFrame({"row": [row.row], "no": [no], "size": [size], "text": [text]})
 
     def matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -280,6 +336,11 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
             ids = [np.array(shared.value.span(r.text, r.entry, r.size, r.exit)[1], np.int32) for r in batch.itertuples()]
             yield pd.DataFrame({"row": batch["row"], "no": batch["no"], "ids": ids})
 
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = [np.array(shared.value.words(t)[1], np.int32) for t in batch["text"]]
+            yield pd.DataFrame({"row": batch["row"], "no": batch["no"], "ids": ids})
+
     giant = F.length("text") >= chunk
     path = new_run_dir(spark, "chunks")
     rows = docs.where(giant).withColumn("row", F.monotonically_increasing_id())
@@ -287,8 +348,11 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
     rows = spark.read.parquet(f"{path}/rows")
     rows.select("row", "text").mapInPandas(cut, "row long, no int, size int, text string").repartition("row", "no").write.parquet(f"{path}/chunks")
     chunks = spark.read.parquet(f"{path}/chunks")
-    states = chunks.mapInPandas(matrices, "row long, no int, matrix binary").groupBy("row").applyInPandas(boundaries, "row long, no int, entry int, exit int")
-    traced = chunks.join(states, ["row", "no"]).mapInPandas(trace, "row long, no int, ids array<int>")
+    if isinstance(pieces, MergedPieces):
+        traced = chunks.mapInPandas(merge, "row long, no int, ids array<int>")
+    else:
+        states = chunks.mapInPandas(matrices, "row long, no int, matrix binary").groupBy("row").applyInPandas(boundaries, "row long, no int, entry int, exit int")
+        traced = chunks.join(states, ["row", "no"]).mapInPandas(trace, "row long, no int, ids array<int>")
     joined = traced.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("no", "ids"))).alias("parts"))
     joined = rows.select("row", "doc_id").join(joined, "row").select("doc_id", F.flatten("parts.ids").alias("ids"))
     return docs.where(~giant).mapInArrow(whole, schema).unionByName(joined)

@@ -1,17 +1,29 @@
+import math
 import os
 import random
 
 import pyarrow as pa
 import pytest
 
+from sentencepiece import SentencePieceProcessor
+
 from covisit.llm.pieces import Pieces, decode_documents, encode_documents, load_pieces
 
 DOCS = "doc_id long, text string, ids string"
 
 
 @pytest.fixture(scope="module")
-def model():
-    return load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+def model_file():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+@pytest.fixture(scope="module", params=["merges", "scores"])
+def model(request, model_file):
+    found = load_pieces(model_file)
+    if request.param == "merges":
+        return found
+    # The same pieces as a unigram model, with made-up log probabilities.
+    return Pieces(found.ids, {p: round(-1e6 * math.log(2.7 - s / 1e6)) - 2_340_000 for p, s in found.scores.items()}, found.byte_ids)
 
 
 def score(pieces, text):
@@ -48,6 +60,16 @@ def test_every_text_comes_back_with_the_best_score(spark, model, chunk):
             assert r.ids == []
 
 
+@pytest.mark.parametrize("chunk", [20, 1 << 16])
+def test_ids_are_the_library_s(spark, model_file, data_root, chunk):
+    rows = [(i, t.replace("▁", "_"), "x") for i, t in enumerate(texts(random.Random(9)))] + [(900, "a thin thing, within 1234 things", "x")]
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").limit(60).collect()
+    rows += [(1000 + i, d.text, "x") for i, d in enumerate(docs) if d.text and "▁" not in d.text]
+    library = SentencePieceProcessor(model_file=model_file)
+    found = encode_documents(spark.createDataFrame(rows, DOCS), load_pieces(model_file), chunk).collect()
+    assert {r.doc_id: r.ids for r in found} == {i: library.encode(t) for i, t, _ in rows}
+
+
 def test_best_score_equals_brute_force():
     rng = random.Random(7)
     names = {"".join(rng.choice("ab") for _ in range(rng.randint(1, 5))): -rng.randrange(10**6) for _ in range(20)} | {"a": -900_000, " ": -5, " a": -70_000}
