@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covisit.llm.components import component_roots
+from covisit.llm.stored import stored
 from covisit.session import new_run_dir
 from covisit.shipping import ship_by_value
 
@@ -144,6 +145,12 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, radius: int = RADIUS)
 
 
 def one_per_group(docs: DataFrame, size: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with only the first document of each group of near duplicates."""
-    first = near_duplicates(docs, size, radius).select("component_id").distinct()
-    return docs.join(first, F.col("doc_id") == F.col("component_id"), "left_semi")
+    """``docs`` with only the first row of each group of near duplicates.
+
+    The smallest ``doc_id`` is first, null last.  Ids may repeat: every row counts by itself.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), size, radius)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)

@@ -87,3 +87,10 @@ def test_one_document_of_each_group_stays(spark):
     kept = one_per_group(spark.createDataFrame(rows, DOCS))
     assert sorted(map(tuple, kept.collect())) == [rows[1], rows[2]]
     assert one_per_group(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_rows_without_an_id_of_their_own_count_by_themselves(spark):
+    rows = [(None, "a b c d e", "", 0), (None, "k l m n o", "", 1), (None, "k l m n o", "", 1), (7, "v w x y z", "", 2), (7, "f g h i j", "", 3), (7, "f g h i j", "", 3)]
+    rows += [(9, "f g h i j", "", 4), (None, "v w x y z", "", 5), (3, "q r s t u", "", 6), (7, "q r s t u", "", 7)]
+    kept = one_per_group(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(r.n for r in kept) == [0, 1, 2, 3, 6]
