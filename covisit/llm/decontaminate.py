@@ -95,6 +95,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, g
     words, items without an id or words are ignored, and an empty benchmark hits nothing.
     Every row of ``docs`` gives a row, also where ids repeat or are null.
     """
+    return _contamination(docs, benchmark, window, gram).drop("version")
+
+
+def _contamination(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """``contamination`` with the hash of each text as ``version``."""
     passages, lengths = benchmark_windows(benchmark.select("item_id", "text"), window, gram)
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))  # ids may repeat with other texts
     keys = ["doc_id", "version"]
@@ -126,11 +131,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, g
     found = found.select(*keys, covered.alias("n_hit"), "items")
     counts = docs.select(*keys, F.size(words(F.col("text"))).cast("long").alias("n_words"))
     return counts.alias("d").join(found.alias("f"), same("d", "f"), "left").select(
-        "d.doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
+        "d.doc_id", "d.version", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage; all columns kept."""
-    hit = contamination(docs, benchmark, window, gram).where("n_hit > 0").select("doc_id").distinct()
-    return docs.alias("d").join(hit.alias("h"), F.col("d.doc_id").eqNullSafe(F.col("h.doc_id")), "left_anti")
+    """``docs`` without the documents that hold a benchmark passage; all columns kept.
+
+    Other texts with the same ``doc_id``, or also without one, stay.
+    """
+    hit = _contamination(docs, benchmark, window, gram).where("n_hit > 0").select("doc_id", "version").distinct()
+    same = F.col("d.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.xxhash64("d.text") == F.col("h.version"))
+    return docs.alias("d").join(hit.alias("h"), same, "left_anti")

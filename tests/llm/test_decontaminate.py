@@ -55,6 +55,13 @@ def test_clean_documents_keep_their_columns(spark):
     assert clean_documents(docs.limit(0), spark.createDataFrame([(1, passage, "")], ITEMS)).count() == 0
 
 
+def test_clean_texts_stay_beside_a_hit_with_the_same_id(spark):
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(None, passage, "", 1), (None, "clean", "", 2), (None, None, "", 3), (5, f"so {passage}", "", 4), (5, "clean", "", 5)]
+    kept = clean_documents(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(1, passage, "")], ITEMS))
+    assert sorted(r.version for r in kept.collect()) == [2, 3, 5]
+
+
 def test_no_python_in_the_plan(spark):
     docs, items = spark.createDataFrame([(1, "a", "", 1)], DOCS), spark.createDataFrame([(1, "a", "")], ITEMS)
     plan = contamination(docs, items)._jdf.queryExecution().optimizedPlan().toString()
