@@ -8,7 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covisit.jobs.tables import read_table
-from covisit.llm import decontaminate, line_dedup, neighbours, personal_data, pieces, quality, simhash, substrings, token_files, url_filter
+from covisit.llm import (
+    centroids,
+    decontaminate,
+    filter_audit,
+    line_dedup,
+    neighbours,
+    personal_data,
+    pieces,
+    quality,
+    simhash,
+    substrings,
+    token_files,
+    url_filter,
+    vector_dedup,
+)
 from covisit.session import new_run_dir
 
 #: Sites by host and path start; the longest that fits decides.
@@ -106,3 +120,26 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("matched.action", F.lit("allow")).alias("verdict"),
         F.when(~site, F.col("matched.rule")).alias("blocked_word"),
     )
+
+
+def text_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove of each source, good and toxic documents apart, in every order."""
+    rows = filter_audit.failing_texts(read_table(spark, tables_dir, "documents", ["doc_id", "source", "text"]))
+    labels = read_table(spark, tables_dir, "labels", ["doc_id", "quality", "toxic"])
+    known = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    return filter_audit.audit(rows.join(known, "doc_id", "left"), filter_audit.TEXT_FILTERS, ["good", "toxic"])
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster after five rounds around 40 centroids."""
+    vectors = centroids.packed_vectors(read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"]), scale=256)
+    drawn = F.sha2(F.concat(F.lit("2:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))).cast("binary"), 256)
+    found = centroids.clusters(vectors, first=drawn, k=40, rounds=5)
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's links to near duplicates of its label; the first of each group is kept."""
+    found = vector_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding", "label"]))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
