@@ -20,4 +20,12 @@ _BY_DAY = "SELECT CAST(view_ts AS DATE) AS view_day, cookie_id AS user_id, job_i
 
 STREAMING_PAIR_COUNTS = chain(_BY_DAY, by=("view_day",)) + "\nSELECT view_day, item_a, item_b, score FROM totals"
 
+PAIR_COUNTS_WITH_RETENTION = (
+    chain(
+        _BY_DAY + " WHERE date_diff('day', CAST(view_ts AS DATE), strptime(log_day, '%Y%m%d')::DATE) <= 3",
+        by=("view_day",),
+    )
+    + "\nSELECT view_day, item_a, item_b, score FROM totals"
+)
+
 STREAMING_DAILY_RELATED_JOBS = top_k(_BY_DAY, by=("view_day",))
