@@ -22,12 +22,17 @@ DAYS_AGO = 1
 
 @dataclass(frozen=True)
 class Thresholds:
-    """Basket limits, support threshold and list length of one computation."""
+    """Basket limits, support threshold and list length of one computation.
+
+    ``hash_ids`` counts pairs on 64-bit item hashes.  Turn it off for a day that fails because two
+    of its ids share a hash; the shuffle of pairs is then larger.
+    """
 
     min_items: int = MIN_ITEMS
     max_items: int = MAX_ITEMS
     min_support: int = MIN_SUPPORT
     k: int = TOP_K
+    hash_ids: bool = True
 
     def __post_init__(self) -> None:
         if self.min_items < 1 or self.max_items < self.min_items:

@@ -22,7 +22,7 @@ from covisit.plans import refresh as plans
 from covisit.session import new_run_dir
 from covisit.sources.day_records import parse_record_lines, read_day_records, write_day
 from covisit.sources.kv_store import DirectoryStore
-from covisit.sources.logs import LogTable
+from covisit.sources.logs import LogFolders, LogTable
 from covisit.sources.pair_files import parse_pair_lines, read_pairs, write_pairs
 
 
@@ -173,6 +173,19 @@ def backfill_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.backfill(spark, log_table(spark, tables_dir), f"{run}/out", f"{run}/staging")
 
 
+def refresh_text_log_folders(spark: SparkSession, log_root: str) -> DataFrame:
+    """The refresh of every folder of text log files under ``log_root``, each day on its own.
+
+    A folder without records, empty or not, leaves an empty output folder and gives one row with
+    an empty key and value.
+    """
+    run, source = new_run_dir(spark, "folders"), LogFolders(spark, log_root)
+    records = plans.backfill(spark, source, f"{run}/out", f"{run}/staging")
+    days = spark.createDataFrame([(day,) for day in source.days()], "out_day string")
+    without = days.join(records.select("out_day").distinct(), "out_day", "left_anti")
+    return records.unionByName(without.select("out_day", F.lit("").alias("key"), F.lit("").alias("value")))
+
+
 # --- run reports -------------------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.functions.time import in_range, parse_date, parse_hour
+from covisit.functions.time import in_range, parse_date, parse_hour, parse_timestamp, ts_literal
 from covisit.jobs.tables import read_table
 from covisit.operators.columns import ITEM_A, ITEM_B, SCORE
 from covisit.operators.interactions import interactions
@@ -67,8 +67,9 @@ def related_jobs_one_hour(spark: SparkSession, tables_dir: str, anchor: str = "2
 
 
 def related_jobs_last_24_hours(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-16 00:00:00", max_hours: int = 24) -> DataFrame:
-    """Related jobs from views aged 0 to ``max_hours`` whole hours at ``as_of``."""
+    """Related jobs from views up to ``max_hours`` whole hours old at ``as_of``; later ones are ignored."""
     views = with_age(_views(spark, tables_dir, ["cookie_id", "job_id", "view_ts"]), "view_ts", as_of, 0, max_hours)
+    views = views.where(F.col("view_ts") <= ts_literal(parse_timestamp(as_of)))
     return related_items(_cookie_jobs(views))
 
 

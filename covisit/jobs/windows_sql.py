@@ -32,7 +32,7 @@ RELATED_JOBS_ONE_HOUR = top_k(
 )
 
 RELATED_JOBS_LAST_24_HOURS = top_k(
-    f"SELECT cookie_id AS user_id, job_id AS item_id FROM page_views WHERE {AGE_HOURS} BETWEEN 0 AND 24"
+    f"SELECT cookie_id AS user_id, job_id AS item_id FROM page_views WHERE view_ts <= TIMESTAMP '2025-03-16 00:00:00' AND {AGE_HOURS} <= 24"
 )
 
 RELATED_JOBS_WEEK_WINDOW = top_k(

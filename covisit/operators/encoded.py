@@ -6,18 +6,18 @@ and sorting.  Only pairs that reach the support threshold (usually a small
 fraction) are decoded back to ids, through a dictionary built from the same
 eligible rows.
 
-Collisions: two different ids with one hash would merge their counts.  Every
-output pair is decoded through the dictionary, where a shared hash turns the
-pair into several rows; that fails the job (``raise_error``), so a collision
-can never produce a wrong row silently.  With 64-bit hashes this needs on the
-order of billions of distinct ids to become likely.
+Collisions: two different ids with one hash would merge their counts.  The
+dictionary has one row per hash with its smallest and largest id; where they
+differ the hash is shared, and a supported pair that holds it fails the job
+(``raise_error``), so a collision can never produce a wrong row silently.  With
+64-bit hashes this needs on the order of billions of distinct ids to become likely.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covisit.operators.columns import ITEM, ITEM_A, ITEM_B, ITEMS, SCORE, USER
@@ -29,20 +29,28 @@ def with_item_hash(ui: DataFrame, item_hash: Callable[[Column], Column] = F.xxha
     return ui.withColumn(HASH, item_hash(F.col(ITEM)).cast("long"))
 
 
+def hash_dictionary(distinct_ui: DataFrame, item_hash: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+    """``(item_hash, item_id, shared)``: the id behind each hash, and whether it is one of several.
+
+    ``distinct_ui`` are the de-duplicated interactions.  Counting them keeps the optimizer from
+    looking through that de-duplication, so its shuffle is reused and the source is read once.
+    """
+    ids = with_item_hash(distinct_ui, item_hash).groupBy(HASH)
+    ids = ids.agg(F.min(ITEM).alias(ITEM), F.max(ITEM).alias("_last"), F.count(F.lit(1)).alias("_uses")).where("_uses > 0")
+    return ids.select(HASH, ITEM, (F.col(ITEM) != F.col("_last")).alias("shared"))
+
+
 def hashed_pair_totals(
     eligible_ui: DataFrame,
+    distinct_ui: DataFrame,
     min_support: int,
     by: Sequence[str] = (),
     item_hash: Callable[[Column], Column] = F.xxhash64,
-    dictionary_rows: DataFrame | None = None,
 ) -> DataFrame:
     """``(*by, item_a, item_b, score)`` for pairs with ``score >= min_support``, ``item_a < item_b``.
 
-    ``eligible_ui`` holds the distinct ``(*by, user_id, item_id)`` rows of
-    eligible users; ``item_hash`` maps an id column to a 64-bit integer.
-    ``dictionary_rows`` (any rows whose ``item_id`` covers the eligible ids,
-    such as the de-duplicated input before the basket filter) feeds the
-    dictionary, so it does not repeat the basket filter's window.
+    ``distinct_ui`` holds the distinct ``(*by, user_id, item_id)`` rows and ``eligible_ui`` those
+    of eligible users; ``item_hash`` maps an id column to a 64-bit integer.
     """
     hashed = with_item_hash(eligible_ui, item_hash)
     baskets = hashed.groupBy(*by, USER).agg(F.sort_array(F.collect_list(HASH)).alias(ITEMS))
@@ -50,23 +58,15 @@ def hashed_pair_totals(
         *by, "_ha", F.explode(F.slice(ITEMS, F.col("_pos") + 2, F.size(ITEMS) - F.col("_pos") - 1)).alias("_hb")
     )
     totals = pairs.groupBy(*by, "_ha", "_hb").agg(F.count(F.lit(1)).alias(SCORE)).where(F.col(SCORE) >= min_support)
-    # Distinct (hash, id) rows: a hash-based aggregate over the de-duplicated input.
-    source = hashed if dictionary_rows is None else with_item_hash(dictionary_rows.select(ITEM), item_hash)
-    dictionary = source.select(HASH, ITEM).distinct()
-    da = dictionary.select(F.col(HASH).alias("_ha"), F.col(ITEM).alias("_ia"))
-    db = dictionary.select(F.col(HASH).alias("_hb"), F.col(ITEM).alias("_ib"))
-    decoded = totals.join(da, "_ha").join(db, "_hb")
-    # A hash shared by two ids decodes a supported pair into several rows.
-    copies = F.count(F.lit(1)).over(Window.partitionBy(*by, "_ha", "_hb"))
+    ids = hash_dictionary(distinct_ui, item_hash)
+    for side in "ab":
+        renamed = ids.select(F.col(HASH).alias(f"_h{side}"), F.col(ITEM).alias(f"_i{side}"), F.col("shared").alias(f"_s{side}"))
+        totals = totals.join(renamed, f"_h{side}")
     a, b = F.col("_ia"), F.col("_ib")
-    return decoded.select(
+    collision = F.raise_error(F.concat(F.lit("item hash collision involving "), a, F.lit(" / "), b))
+    return totals.select(
         *by,
         F.least(a, b).alias(ITEM_A),
         F.greatest(a, b).alias(ITEM_B),
-        F.when(
-            copies > 1,
-            F.raise_error(F.concat(F.lit("item hash collision involving "), a, F.lit(" / "), b)),
-        )
-        .otherwise(F.col(SCORE))
-        .alias(SCORE),
+        F.when(F.col("_sa") | F.col("_sb"), collision).otherwise(F.col(SCORE)).alias(SCORE),
     )

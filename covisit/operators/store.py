@@ -65,13 +65,13 @@ def keys_left_to_expire(
 def apply_writes(snapshot: DataFrame, writes: DataFrame, at: str | dt.datetime) -> DataFrame:
     """Store state at ``at`` after timed writes ``(store_key, store_value, set_at, ttl_seconds)``.
 
-    The newest entry of each key wins (a write replaces the snapshot's entry);
-    entries no longer live at ``at`` are gone.  Applying the writes in one
+    A write replaces the snapshot's entry of its key, and of several writes the newest
+    wins; entries no longer live at ``at`` are gone.  Applying the writes in one
     step equals applying them one publish at a time, since liveness only
     shrinks with time.
     """
     cols = ["store_key", "store_value", "set_at", "ttl_seconds"]
     both = snapshot.select(*cols).withColumn("_w", F.lit(0)).unionByName(writes.select(*cols).withColumn("_w", F.lit(1)))
-    newest = Window.partitionBy("store_key").orderBy(F.col("set_at").desc(), F.col("_w").desc(), F.col("store_value").desc())
+    newest = Window.partitionBy("store_key").orderBy(F.col("_w").desc(), F.col("set_at").desc(), F.col("store_value").desc())
     latest = both.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n", "_w")
     return live_at(latest, at)

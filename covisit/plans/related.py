@@ -73,7 +73,7 @@ def supported_totals(
     if hash_ids:
         distinct_ui = distinct_interactions(interactions, by)
         ui = eligible_interactions(distinct_ui, min_items, max_items, by)
-        return hashed_pair_totals(ui, min_support, by, dictionary_rows=distinct_ui)
+        return hashed_pair_totals(ui, distinct_ui, min_support, by)
     return supported(pair_totals(interactions, min_items, max_items, by), min_support)
 
 

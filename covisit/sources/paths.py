@@ -19,6 +19,13 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of ``path``; without a scheme it lies on the cluster's default file system."""
+    fs, hpath = _fs_and_path(spark, path)
+    uri = str(fs.makeQualified(hpath).toString())
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))

@@ -25,7 +25,7 @@ def rows(df):
     return sorted((norm(tuple(r)) for r in df.collect()), key=repr)
 
 
-def duck(sql, tables_dir, tables=("page_views", "view_lines", "pair_lines", "served_lists", "store_snapshot", "lineitem", "orders", "events")):
+def duck(sql, tables_dir, tables=("page_views", "view_lines", "pair_lines", "served_lists", "store_snapshot", "lineitem", "orders", "events", "stage_pair_lines")):
     import duckdb
 
     con = duckdb.connect()

@@ -146,11 +146,12 @@ def test_hash_collision_fails_instead_of_merging(spark):
     from covisit.operators.baskets import distinct_interactions, eligible_interactions
     from covisit.operators.encoded import hashed_pair_totals
 
-    ui = eligible_interactions(distinct_interactions(_x3(spark)), 2, 99)
-    assert rows(hashed_pair_totals(ui, 3)) == [("A", "B", 4), ("A", "C", 3), ("B", "C", 3)]
+    seen = distinct_interactions(_x3(spark))
+    ui = eligible_interactions(seen, 2, 99)
+    assert rows(hashed_pair_totals(ui, seen, 3)) == [("A", "B", 4), ("A", "C", 3), ("B", "C", 3)]
     # Every one-letter id gets the same hash, so counts would merge.
     with pytest.raises(Exception, match="collision"):
-        hashed_pair_totals(ui, 1, item_hash=F.length).collect()
+        hashed_pair_totals(ui, seen, 1, item_hash=F.length).collect()
 
 
 def test_crawler_rows_are_cut_before_the_shuffle_by_user(spark):

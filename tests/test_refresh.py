@@ -220,3 +220,73 @@ def test_applying_writes_at_once_equals_publishing_in_turn(spark):
 
     at_once = apply_writes(snapshot, timed(day1, t1).unionByName(timed(day2, t2)), t2)
     assert rows(at_once) == rows(in_turn)
+
+
+def test_every_text_folder_is_refreshed_also_empty_ones(spark, scratch):
+    from covisit.jobs.logs import refresh_text_log_folders
+
+    _write_log_day(spark, scratch, "20240115", _x3())
+    _write_log_day(spark, scratch, "20240116", [("u1", "a"), ("u1", "b")])
+    spark.createDataFrame([], "value string").write.text(f"{scratch}/20240117")
+    got = rows(refresh_text_log_folders(spark, scratch))
+    assert got == sorted([("20240115", *r) for r in X3_RECORDS] + [("20240116", "", ""), ("20240117", "", "")], key=repr)
+
+
+def test_empty_log_folder_leaves_an_empty_output_folder(spark, scratch):
+    _write_log_day(spark, f"{scratch}/in", "20240115", _x3())
+    source, out = LogFolders(spark, f"{scratch}/in"), f"{scratch}/out"
+    plans.backfill(spark, source, out, f"{scratch}/a")
+    spark.createDataFrame([], "value string").write.mode("overwrite").text(f"{scratch}/in/20240115")
+    assert plans.backfill(spark, source, out, f"{scratch}/b").count() == 0
+    assert committed_days(spark, out) == ["20240115"]
+
+
+def test_backfill_publishes_the_newest_day_after_all_have_committed(spark, scratch):
+    logs, out, store = f"{scratch}/in", f"{scratch}/out", DirectoryStore(f"{scratch}/store")
+    _write_log_day(spark, logs, "20240114", _x5())
+    _write_log_day(spark, logs, "20240115", _x3())
+    source = LogFolders(spark, logs)
+
+    def held():
+        return rows(read_store_state(spark, store.root).select("store_key", "store_value"))
+
+    for turn in range(2):
+        plans.backfill(spark, source, out, f"{scratch}/s{turn}", store=store)
+        assert held() == X3_RECORDS
+    # An older day rebuilt alone is not published over the newer one.
+    plans.backfill(spark, source, out, f"{scratch}/s2", ["20240114"], store=store)
+    assert held() == X3_RECORDS
+    # A day that cannot be written (its item would break the record format) leaves the store as it was.
+    _write_log_day(spark, logs, "20240114", [(f"u{i}", item) for i in range(3) for item in ("a,b", "c")])
+    _write_log_day(spark, logs, "20240115", _x5())
+    with pytest.raises(Exception, match="not servable"):
+        plans.backfill(spark, source, out, f"{scratch}/s3", store=store)
+    assert held() == X3_RECORDS
+
+
+def test_store_paths_are_resolved_as_spark_does(spark):
+    from covisit.sources.paths import qualified
+
+    assert qualified(spark, "/shared/store") == "file:///shared/store"
+    assert qualified(spark, "file:///shared/store") == "file:///shared/store"
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "viewfs://cluster")
+    conf.set("fs.viewfs.mounttable.cluster.link./shared", "file:///tmp")
+    try:
+        assert qualified(spark, "/shared/store") == "viewfs://cluster/shared/store"
+    finally:
+        conf.set("fs.defaultFS", before)
+
+
+def test_publishes_replace_snapshot_entries_set_later(spark):
+    import datetime as dt
+
+    from covisit.operators.store import apply_writes
+
+    def entries(*rows_):
+        return spark.createDataFrame(rows_, "store_key string, store_value string, set_at timestamp_ntz, ttl_seconds int")
+
+    snapshot = entries(("a", "old", dt.datetime(2025, 4, 1, 5), 36000), ("b", "kept", dt.datetime(2025, 4, 1, 5), 36000))
+    writes = entries(("a", "1", dt.datetime(2025, 3, 31), 36000), ("a", "2", dt.datetime(2025, 4, 1), 36000))
+    assert {r.store_key: r.store_value for r in apply_writes(snapshot, writes, "2025-04-01 06:00:00").collect()} == {"a": "2", "b": "kept"}

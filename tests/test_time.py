@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from covisit.functions.time import age_window, day_name, day_of, parse_hour
+from covisit.jobs import windows
 from covisit.operators.timeslice import day_slice, hour_slice, with_age
 from tests.helpers import ts
 
@@ -74,3 +75,16 @@ def test_age_window_is_exact(spark):
     assert kept == {t for t, a in everything.items() if 0 <= a <= 24}
     start, end = age_window(as_of, 0, 24)
     assert all(start <= t < end for t in kept)
+
+
+def test_views_after_the_reference_time_are_ignored(spark, scratch):
+    def view(cookie, job, when):
+        return (cookie, job, dt.datetime.fromisoformat(when))
+
+    rows_ = [view(f"c{i}", job, "2025-03-15 10:00:00") for i in range(3) for job in "ab"]
+    rows_ += [view(f"c{i}", "late", "2025-03-16 00:30:00") for i in range(3)]
+    rows_ += [view(f"c{i}", "old", "2025-03-14 22:59:00") for i in range(3)]
+    rows_ += [view(f"c{i}", "edge", when) for i, when in enumerate(["2025-03-16 00:00:00", "2025-03-14 23:00:01", "2025-03-15 00:00:00"])]
+    spark.createDataFrame(rows_, "cookie_id string, job_id string, view_ts timestamp_ntz").write.parquet(f"{scratch}/page_views.parquet")
+    got = windows.related_jobs_last_24_hours(spark, scratch, "2025-03-16 00:00:00", 24)
+    assert {(r.item_id, r.neighbor_id, r.score) for r in got.collect()} == {(a, b, 3) for a in ("a", "b", "edge") for b in ("a", "b", "edge") if a != b}
