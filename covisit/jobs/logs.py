@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.config import KEY_PREFIX, TTL_SECONDS, Thresholds
+from covisit.config import DAY_PATTERN, KEY_PREFIX, TTL_SECONDS, Thresholds
 from covisit.functions.text import served_entries, strip_prefix
 from covisit.functions.time import day_name, day_of
-from covisit.jobs.tables import read_table
+from covisit.jobs.tables import page_view_interactions, read_table
 from covisit.operators.columns import ITEM_A, ITEM_B, SCORE
-from covisit.operators.interactions import parse_log_lines
+from covisit.operators.interactions import interactions, parse_log_lines
 from covisit.operators.pairs import sum_pairs
-from covisit.operators import reports
+from covisit.operators import reports, served
 from covisit.plans import refresh as plans
+from covisit.plans.compaction import compact_pair_files
 from covisit.session import new_run_dir
 from covisit.sources.day_records import parse_record_lines, read_day_records, write_day
 from covisit.sources.kv_store import DirectoryStore
@@ -120,6 +121,35 @@ def served_list_churn(spark: SparkSession, tables_dir: str, old_day: str = "2025
     return reports.list_churn(edges.where(F.col("out_day") == old_day), edges.where(F.col("out_day") == new_day))
 
 
+def _newest_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = served_records(spark, tables_dir)
+    newest = records.agg(F.max("out_day")).first()[0]
+    return records.where(F.col("out_day") == newest)
+
+
+def recommended_jobs_per_cookie(spark: SparkSession, tables_dir: str, max_items: int = 99, k: int = 100) -> DataFrame:
+    """Each cookie's best unseen jobs, by the newest lists of the jobs it viewed."""
+    lists = _newest_lists(spark, tables_dir).select(strip_prefix("key").alias("item_id"), served_entries("value").alias("entries"))
+    found = served.recommendations(page_view_interactions(spark, tables_dir), lists, max_items, k)
+    return found.select(F.col("user_id").alias("cookie_id"), F.col("item_id").alias("job_id"), "score", "rank")
+
+
+def served_lists_next_day_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often visitors of a listed job also viewed one of its partners, on the day after each output day."""
+    partners = F.transform(served_entries("value"), lambda entry: entry["neighbor_id"])
+    lists = served_records(spark, tables_dir).select("out_day", strip_prefix("key").alias("item_id"), partners.alias("partners"))
+    views = read_table(spark, tables_dir, "page_views", ["cookie_id", "job_id", "view_ts"])
+    views = views.withColumn("out_day", F.date_format(F.date_sub(F.to_date("view_ts"), 1), DAY_PATTERN))
+    return served.list_hit_rates(interactions(views, "cookie_id", "job_id", ["out_day"]), lists, "out_day")
+
+
+def pair_file_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's small pair files merged into one total per written pair, in a few files of the day's folder."""
+    run = new_run_dir(spark, "compaction")
+    lines = read_table(spark, tables_dir, "stage_pair_lines", ["log_day", "line"])
+    return compact_pair_files(lines, f"{run}/pairs", f"{run}/staging")
+
+
 # --- the daily refresh and its stages --------------------------------------------
 
 

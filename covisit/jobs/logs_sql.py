@@ -128,3 +128,48 @@ SELECT log_day, CAST(sum(lines) AS BIGINT) AS valid_lines,
   CAST(count(*) FILTER (WHERE n > 99) AS BIGINT) AS oversized_users,
   sum(CASE WHEN n > 99 THEN lines ELSE 0 END) / sum(lines) AS oversized_share
 FROM u GROUP BY log_day"""
+
+RECOMMENDED_JOBS_PER_COOKIE = f"""
+WITH e AS (SELECT item_id, neighbor_id, score FROM ({READ_SERVED_LISTS}) WHERE out_day = (SELECT max(out_day) FROM served_lists)),
+seen AS (SELECT DISTINCT cookie_id, job_id FROM page_views WHERE cookie_id IS NOT NULL AND job_id IS NOT NULL),
+kept AS (SELECT cookie_id FROM seen GROUP BY cookie_id HAVING count(*) <= 99),
+c AS (
+  SELECT s.cookie_id, e.neighbor_id AS job_id, CAST(sum(e.score) AS BIGINT) AS score
+  FROM seen s JOIN kept USING (cookie_id) JOIN e ON e.item_id = s.job_id GROUP BY ALL
+),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY cookie_id ORDER BY score DESC, job_id) AS INTEGER) AS "rank"
+  FROM c ANTI JOIN seen USING (cookie_id, job_id)
+)
+SELECT * FROM r WHERE "rank" <= 100"""
+
+SERVED_LISTS_NEXT_DAY_HIT_RATE = f"""
+WITH e AS (SELECT DISTINCT out_day, item_id, neighbor_id FROM ({READ_SERVED_LISTS})),
+seen AS (
+  SELECT DISTINCT strftime(CAST(view_ts AS DATE) - INTERVAL 1 DAY, '%Y%m%d') AS out_day, cookie_id, job_id
+  FROM page_views WHERE cookie_id IS NOT NULL AND job_id IS NOT NULL
+),
+kept AS (SELECT out_day, cookie_id FROM seen GROUP BY ALL HAVING count(*) BETWEEN 2 AND 99),
+c AS (
+  SELECT DISTINCT s.out_day, s.cookie_id, s.job_id
+  FROM seen s JOIN kept USING (out_day, cookie_id) JOIN e ON e.out_day = s.out_day AND e.item_id = s.job_id
+),
+h AS (
+  SELECT DISTINCT c.out_day, c.cookie_id, c.job_id
+  FROM c JOIN e ON e.out_day = c.out_day AND e.item_id = c.job_id
+  JOIN seen o ON o.out_day = c.out_day AND o.cookie_id = c.cookie_id AND o.job_id = e.neighbor_id AND o.job_id <> c.job_id
+),
+n AS (SELECT out_day, count(*) AS chances FROM c GROUP BY ALL),
+m AS (SELECT out_day, count(*) AS hits FROM h GROUP BY ALL)
+SELECT d.out_day, CAST(coalesce(chances, 0) AS BIGINT) AS chances, CAST(coalesce(hits, 0) AS BIGINT) AS hits,
+  coalesce(hits, 0) / nullif(chances, 0) AS hit_rate
+FROM (SELECT DISTINCT out_day FROM served_lists) d LEFT JOIN n USING (out_day) LEFT JOIN m USING (out_day)"""
+
+PAIR_FILE_COMPACTION = r"""
+WITH f AS (
+  SELECT log_day, string_split(regexp_replace(regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), ':+$', ''), ':') AS f
+  FROM stage_pair_lines
+)
+SELECT log_day, f[1] AS item_a, f[2] AS item_b,
+  CAST(sum(CAST(regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS BIGINT)) AS BIGINT) AS score
+FROM f WHERE len(f) = 3 GROUP BY ALL"""
