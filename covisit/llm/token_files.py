@@ -23,6 +23,8 @@ from covisit.shipping import ship_by_value
 #: Ids in a word and bits for each, by selector.  Selector 0: the next word is one id as it is.
 LAYOUT = [(1, 64), (120, 0), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60)]
 BLOCK_IDS = 1 << 18
+#: Words whose ids a worker remembers: about 100 MB.
+KNOWN_WORDS = 500_000
 #: Texts encoded together, in bytes.
 SLICE_BYTES = 8_000_000
 #: Signs at the end of a word: the same ids as on their own, and the word is met more often without.
@@ -35,17 +37,18 @@ ship_by_value(__name__)
 
 def pack(ids: np.ndarray) -> bytes:
     """Simple-8b words of any unsigned 64-bit ids; the last word may be padded with zeros."""
+    n = len(ids)
     ids = np.concatenate([ids.astype(np.uint64), np.zeros(LAYOUT[1][0], np.uint64)])
-    n = len(ids) - LAYOUT[1][0]
-    selector, at = np.zeros(len(ids), np.uint8), np.arange(len(ids))
-    for s in range(len(LAYOUT) - 1, 0, -1):  # the densest that fits is written last
+    selector, at, top = np.zeros(n, np.uint8), np.arange(n), int(ids.max())
+    for s in range(len(LAYOUT) - 1, 0, -1):  # where a selector doesn't fit, denser ones don't either
         count, bits = LAYOUT[s]
-        wide = np.concatenate([[-1], np.flatnonzero(ids >> np.uint64(bits)), [len(ids)]])
-        gaps = np.diff(wide)  # the narrow ids before each wide one, and itself
-        for i in np.flatnonzero(gaps > count) if len(wide) > len(ids) // 2 else ():
-            selector[wide[i] + 1 : wide[i + 1] - count + 1] = s
-        if len(wide) <= len(ids) // 2:
-            selector[np.repeat(wide[1:], gaps)[: len(ids)] - at >= count] = s
+        if top >> bits:
+            wide = np.zeros(len(ids) + 1, np.int32)
+            np.cumsum(ids >= np.uint64(1 << bits), out=wide[1:])
+            at = at[wide[at + count] == wide[at]]
+        if not len(at):
+            break
+        selector[at] = s
     counts = np.array([c for c, _ in LAYOUT])[selector].tolist()
     starts, i = [], 0
     while i < n:
@@ -96,7 +99,7 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer) -> None:
-        self.tokenizer, self.letters = tokenizer, {}
+        self.tokenizer, self.letters, self.known = tokenizer, {}, {}
         for c in filter(str.isalpha, map(chr, range(0x250))):
             pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c)) if tokenizer.normalizer else []
             if len(pieces) == 1:
@@ -105,16 +108,21 @@ class WordEncoder:
 
     def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each has."""
-        ids, sizes, merge = array("I"), np.zeros(len(words), np.int64), self.tokenizer.model.tokenize
-        for start in range(0, len(words), 2000):
-            part = words[start : start + 2000]
-            odd = [w for w in part if not self.plain.issuperset(w)]
-            others = iter(self.tokenizer.encode_batch_fast(odd, add_special_tokens=False))
-            for i, word in enumerate(part, start):
-                found = [t.id for t in merge(word.translate(self.letters))] if self.plain.issuperset(word) else next(others).ids
-                ids.extend(found)
-                sizes[i] = len(found)
-        return np.frombuffer(ids, np.uint32) if ids else np.zeros(0, np.uint32), sizes
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        known, merge = self.known, self.tokenizer.model.tokenize
+        new = [w for w in words if w not in known]
+        plain, odd = [], []
+        for word in new:
+            (plain if self.plain.issuperset(word) else odd).append(word)
+        for word in plain:
+            known[word] = array("I", [t.id for t in merge(word.translate(self.letters))]).tobytes()
+        for start in range(0, len(odd), 2000):
+            part = odd[start : start + 2000]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                known[word] = array("I", found.ids).tobytes()
+        ids = [known[w] for w in words]
+        return np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
 
 
 def encode_texts(texts: pa.Array, encode: WordEncoder, end_id: int, block_ids: int = BLOCK_IDS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -154,12 +162,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     Null texts are empty.  Null ids come first; documents with equal ids are ordered by text.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary: a few MB
+        # A vocabulary of a few MB.  Each worker adds its encoder, which then serves all its tasks.
+        model = docs.sparkSession.sparkContext.broadcast({"vocabulary": file.read()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        encode, part, block = WordEncoder(Tokenizer.from_str(model.value)), TaskContext.get().partitionId(), 0
+        if "encoder" not in model.value:
+            model.value["encoder"] = WordEncoder(Tokenizer.from_str(model.value["vocabulary"]))
+        encode, part, block = model.value["encoder"], TaskContext.get().partitionId(), 0
         for batch in slices(batches):
             for at, ids, lengths in encode_texts(batch["text"], encode, end_id):
                 row = [part, block, batch["doc_id"][at : at + len(lengths)].to_pylist(), lengths, pack(ids)]
