@@ -13,8 +13,9 @@ then traces its own pieces back alone.
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -22,10 +23,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from covisit.session import new_run_dir
 from covisit.shipping import ship_by_value
@@ -237,6 +238,8 @@ class MergedPieces(Pieces):
     model: SentencePieceProcessor | None = None
 
     def __post_init__(self) -> None:
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto  # can't be sent to executors with this class
+
         super().__post_init__()
         proto = ModelProto.FromString(self.model.serialized_model_proto())
         proto.normalizer_spec.add_dummy_prefix = proto.normalizer_spec.remove_extra_whitespaces = False  # words bring their spaces
@@ -298,11 +301,26 @@ def scan(matrices: np.ndarray) -> list[int]:
     return [0, *states[::-1]]
 
 
+def shared_pieces(spark: SparkSession, pieces: Pieces) -> Callable[[], Pieces]:
+    """A function for tasks that returns the vocabulary, which each worker loads once.
+
+    The vocabulary (a few MB) is sent with its code, so executors need no copy of this package.
+    """
+    data = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(pieces)})
+
+    def load() -> Pieces:
+        if "pieces" not in data.value:
+            data.value["pieces"] = pickle.loads(data.value["pickled"])
+        return data.value["pieces"]
+
+    return load
+
+
 def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> DataFrame:
     """``(doc_id, ids)`` per document; null and empty texts have no ids.  Rows may repeat."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    shared = spark.sparkContext.broadcast(pieces)  # a vocabulary: a few MB
+    shared = shared_pieces(spark, pieces)
     schema = docs.select("doc_id", F.array(F.lit(0)).alias("ids")).schema
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,34 +329,34 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
                 part = batch.slice(start, 1000)
                 spaced = pc.match_substring_regex(part["text"], "^ |  | $|^$")
                 plain, other = part.filter(pc.invert(spaced)), part.filter(spaced)
-                ids = [shared.value.words(" " + t)[1] if t else [] for t in other["text"].to_pylist()]
+                ids = [shared().words(" " + t)[1] if t else [] for t in other["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([other["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
                 if plain.num_rows:
-                    yield pa.RecordBatch.from_arrays([plain["doc_id"], shared.value.single_spaced(plain["text"])], ["doc_id", "ids"])
+                    yield pa.RecordBatch.from_arrays([plain["doc_id"], shared().single_spaced(plain["text"])], ["doc_id", "ids"])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                for no, (size, text) in enumerate(shared.value.chunks(" " + row.text, chunk)):
+                for no, (size, text) in enumerate(shared().chunks(" " + row.text, chunk)):
                     yield pd.DataFrame({"row": [row.row], "no": [no], "size": [size], "text": [text]})
 
     def matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"row": batch["row"], "no": batch["no"], "matrix": [shared.value.transfer(t, n).tobytes() for t, n in zip(batch["text"], batch["size"])]})
+            yield pd.DataFrame({"row": batch["row"], "no": batch["no"], "matrix": [shared().transfer(t, n).tobytes() for t, n in zip(batch["text"], batch["size"])]})
 
     def boundaries(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("no")
-        states = scan(np.stack([np.frombuffer(m, np.int64).reshape(shared.value.width, -1) for m in group["matrix"]]))
+        states = scan(np.stack([np.frombuffer(m, np.int64).reshape(shared().width, -1) for m in group["matrix"]]))
         return pd.DataFrame({"row": group["row"], "no": group["no"], "entry": states[:-1], "exit": states[1:]})
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = [np.array(shared.value.span(r.text, r.entry, r.size, r.exit)[1], np.int32) for r in batch.itertuples()]
+            ids = [np.array(shared().span(r.text, r.entry, r.size, r.exit)[1], np.int32) for r in batch.itertuples()]
             yield pd.DataFrame({"row": batch["row"], "no": batch["no"], "ids": ids})
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = [np.array(shared.value.words(t)[1], np.int32) for t in batch["text"]]
+            ids = [np.array(shared().words(t)[1], np.int32) for t in batch["text"]]
             yield pd.DataFrame({"row": batch["row"], "no": batch["no"], "ids": ids})
 
     giant = F.length("text") >= chunk
@@ -360,13 +378,13 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
 
 def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with the ``text`` that the ids stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
+    shared = shared_pieces(encoded.sparkSession, pieces)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start : start + 500]
-                yield part.assign(text=[shared.value.decode(ids.tolist()) for ids in part["ids"]])
+                yield part.assign(text=[shared().decode(ids.tolist()) for ids in part["ids"]])
 
     encoded = encoded.select("doc_id", "ids")
     return encoded.mapInPandas(run, encoded.withColumn("text", F.lit("")).schema)
