@@ -9,8 +9,10 @@ programming picks the boundaries and kinds of a passage together.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -22,6 +24,9 @@ from covisit.shipping import ship_by_value
 KINDS = ["email", "ip", "card", "phone"]
 #: Tokens in a segment, forms of passages learned from, rounds of learning, and its step and decay.
 LONGEST, FORMS, EPOCHS, STEP, DECAY = 24, 300, 25, 0.5, 1e-4
+#: Characters on each side of an @ that the model looks at, and of a passage that it learns from.
+#: They bound what the model adds; the base spans have no such limit.
+AROUND_AT, EXAMPLE = 80, 200
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -76,8 +81,8 @@ def passages(text: str) -> Iterator[tuple[int, int]]:
     for match in PASSAGE.finditer(text):
         a, b = match.span()
         if match[0] == "@":
-            word = re.compile(r"\S{0,80}")
-            a, b = a - len(word.match(text[max(a - 80, end) : a][::-1])[0]), word.match(text, a).end()
+            word = re.compile(rf"\S{{0,{AROUND_AT}}}")
+            a, b = a - len(word.match(text[max(a - AROUND_AT, end) : a][::-1])[0]), word.match(text, a).end()
         elif len(_digits(match[0])) < 7:
             continue
         if a >= end:
@@ -204,7 +209,7 @@ def learn_from(docs: DataFrame, forms: int = FORMS) -> Model:
             rows = []
             for text in batch["text"].dropna():
                 for a, b in passages(text):
-                    part = text[max(a - 1, 0) : b + 1][:200]
+                    part = text[max(a - 1, 0) : b + 1][:EXAMPLE]
                     kinds = "".join(k for _, _, k in base_spans(part))
                     rows.append((re.sub("[^\\W\\d_]+", "a", re.sub("[0-9]", "9", part)) + kinds, part))
             yield pd.DataFrame(rows, columns=["form", "part"]).groupby("form", as_index=False).agg(part=("part", "min"), n=("part", "size"))
@@ -235,15 +240,14 @@ def personal_spans(docs: DataFrame, model: Model | None = None) -> DataFrame:
         for batch in batches:
             base, spans = [], []
             for text in batch["text"]:
-                own, more, next_base = base_spans(text or ""), [], 0
+                own, more = base_spans(text or ""), []
+                starts, reach = [s for s, _, _ in own], list(accumulate((e for _, e, _ in own), max))
                 for a, b in passages(text or ""):
                     context = text[max(a - 1, 0) : b + 1]
-                    while next_base < len(own) and own[next_base][1] <= a:
-                        next_base += 1
                     for x, y, k in model.spans(context):
                         x, y = x + max(a - 1, 0), y + max(a - 1, 0)
-                        near = own[next_base : next_base + 1000]
-                        if not any(s < y and x < e for s, e, _ in near):
+                        before = bisect_left(starts, y)  # base spans that start before this one ends
+                        if not before or reach[before - 1] <= x:
                             more.append((x, y, k))
                 base.append(own)
                 spans.append(sorted(set(own + more), key=lambda s: (s[0], KINDS.index(s[2]))))
