@@ -58,14 +58,14 @@ def statistics(text: str | None) -> list[float]:
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """``(doc_id, x)``: the statistics of every text."""
+    """``(doc_id, version, x)``: a hash of every text, and its statistics."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "x": [statistics(t) for t in batch["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "version": batch["version"], "x": [statistics(t) for t in batch["text"]]})
 
-    schema = docs.select("doc_id", F.array(F.lit(0.0)).alias("x")).schema
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    docs = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    return docs.mapInPandas(run, docs.select("doc_id", "version", F.array(F.lit(0.0)).alias("x")).schema)
 
 
 @dataclass
@@ -142,7 +142,7 @@ def fit(rows: DataFrame, max_rows: int = MAX_ROWS) -> Model | None:
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
-    """``(doc_id, score)`` for every document: how likely its text is a good one, 0 to 1.
+    """``(doc_id, version, score)`` for every document: how likely its text is a good one, 0 to 1.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either teach nothing.
     Null and empty texts are scored like others, by statistics that are all zero.  Without
@@ -157,12 +157,16 @@ def quality_scores(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS)
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             score = model.score(np.stack(batch["x"])) if model and len(batch) else 0.5
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": score})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "version": batch["version"], "score": score})
 
-    return stats.mapInPandas(run, stats.select("doc_id", F.lit(0.0).alias("score")).schema)
+    return stats.mapInPandas(run, stats.select("doc_id", "version", F.lit(0.0).alias("score")).schema)
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the documents scored below ``threshold``; all columns kept."""
-    poor = quality_scores(docs, labels).groupBy("doc_id").agg(F.max("score").alias("best")).where(F.col("best") < threshold)
-    return docs.alias("d").join(poor.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")), "left_anti")
+    """``docs`` without the documents scored below ``threshold``; all columns kept.
+
+    A text is judged by itself, so where ids are null or repeated, only the poor texts go.
+    """
+    poor = quality_scores(docs, labels).where(F.col("score") < threshold).select("doc_id", "version")
+    same = F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.xxhash64("d.text") == F.col("p.version"))
+    return docs.alias("d").join(poor.alias("p"), same, "left_anti")

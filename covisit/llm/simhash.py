@@ -149,8 +149,8 @@ def one_per_group(docs: DataFrame, size: int = SHINGLE, radius: int = RADIUS) ->
 
     The smallest ``doc_id`` is first, null last.  Ids may repeat: every row counts by itself.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), size, radius)
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    rows = stored(docs.select(F.struct(F.col("*")).alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), size, radius)
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
