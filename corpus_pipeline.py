@@ -23,9 +23,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops lines seen earlier, and documents of which nothing is left."""
-    found = line_dedup.without_repeated_lines(docs)
+    others = F.struct(F.lit(0), *(F.col(c) for c in docs.columns if c != "text")).alias("others")
+    found = line_dedup.without_repeated_lines(docs.select("doc_id", "text", others))
     found = found.where(~((F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_lines"))))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*(changed.get(c, F.col("others")[c]).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
