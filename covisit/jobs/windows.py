@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from covisit.functions.time import in_range, parse_date, parse_hour, parse_timestamp, ts_literal
 from covisit.jobs.tables import read_table
-from covisit.operators.columns import ITEM_A, ITEM_B, SCORE
 from covisit.operators.interactions import interactions
-from covisit.operators.pairs import sum_pairs
+from covisit.operators.pairs import basket_pairs, count_pairs
 from covisit.operators.timeslice import day_slice as _day_slice, hour_slice as _hour_slice, with_age
 from covisit.operators.views import dedupe_views, late_delivery
-from covisit.plans.related import pair_totals, related_items, top_neighbors_from_totals
+from covisit.plans.related import eligible, related_items, top_neighbors_from_totals
 
 VIEW_COLUMNS = ["view_id", "cookie_id", "job_id", "extra", "view_ts", "log_day"]
 
@@ -80,24 +79,25 @@ def related_jobs_week_window(spark: SparkSession, tables_dir: str, start: str =
     return related_items(_cookie_jobs(views))
 
 
-def _daily_totals(spark: SparkSession, tables_dir: str, start: str, days: int) -> DataFrame:
+def _cookie_day_totals(spark: SparkSession, tables_dir: str, start: str, days: int) -> DataFrame:
+    """The window's daily pair totals, summed: baskets are kept by day, but counted together in one shuffle."""
     d = parse_date(start)
     views = (
         _views(spark, tables_dir, ["cookie_id", "job_id", "view_ts"])
         .where(in_range("view_ts", d, d + dt.timedelta(days=days)))
         .withColumn("view_day", F.to_date("view_ts"))
     )
-    return pair_totals(_cookie_jobs(views, ["view_day"]), by=["view_day"])
+    return count_pairs(basket_pairs(eligible(_cookie_jobs(views, ["view_day"]), by=["view_day"]), keep_user=False))
 
 
 def summed_daily_pair_counts(spark: SparkSession, tables_dir: str, start: str = "2025-03-09", days: int = 7) -> DataFrame:
     """Per-day pair totals of a window summed per pair (counts user-days, not users)."""
-    return sum_pairs(_daily_totals(spark, tables_dir, start, days), SCORE).select(ITEM_A, ITEM_B, SCORE)
+    return _cookie_day_totals(spark, tables_dir, start, days)
 
 
 def related_jobs_from_summed_days(spark: SparkSession, tables_dir: str, start: str = "2025-03-09", days: int = 7) -> DataFrame:
     """Weekly lists from summed daily pair totals: support cut, mirror, rank, top 100."""
-    return top_neighbors_from_totals(sum_pairs(_daily_totals(spark, tables_dir, start, days), SCORE))
+    return top_neighbors_from_totals(_cookie_day_totals(spark, tables_dir, start, days))
 
 
 def dedupe_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,21 +52,35 @@ def hashed_pair_totals(
     ``distinct_ui`` holds the distinct ``(*by, user_id, item_id)`` rows and ``eligible_ui`` those
     of eligible users; ``item_hash`` maps an id column to a 64-bit integer.
     """
-    hashed = with_item_hash(eligible_ui, item_hash)
-    baskets = hashed.groupBy(*by, USER).agg(F.sort_array(F.collect_list(HASH)).alias(ITEMS))
-    pairs = baskets.select(*by, ITEMS, F.posexplode(ITEMS).alias("_pos", "_ha")).select(
+    totals = hashed_pairs(eligible_ui, by, item_hash).groupBy(*by, "_ha", "_hb").agg(F.count(F.lit(1)).alias(SCORE))
+    return with_item_ids(totals.where(F.col(SCORE) >= min_support), distinct_ui, SCORE, by, item_hash)
+
+
+def hashed_pairs(eligible_ui: DataFrame, by: Sequence[str] = (), item_hash: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+    """``(*by, _ha, _hb)``: every pair of a user's items once, as item hashes with the smaller first."""
+    baskets = with_item_hash(eligible_ui, item_hash).groupBy(*by, USER).agg(F.sort_array(F.collect_list(HASH)).alias(ITEMS))
+    return baskets.select(*by, ITEMS, F.posexplode(ITEMS).alias("_pos", "_ha")).select(
         *by, "_ha", F.explode(F.slice(ITEMS, F.col("_pos") + 2, F.size(ITEMS) - F.col("_pos") - 1)).alias("_hb")
     )
-    totals = pairs.groupBy(*by, "_ha", "_hb").agg(F.count(F.lit(1)).alias(SCORE)).where(F.col(SCORE) >= min_support)
+
+
+def with_item_ids(
+    pairs: DataFrame,
+    distinct_ui: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    item_hash: Callable[[Column], Column] = F.xxhash64,
+) -> DataFrame:
+    """``(*by, item_a, item_b, value)`` of pairs given as hashes ``_ha`` and ``_hb``; a shared hash fails the job."""
     ids = hash_dictionary(distinct_ui, item_hash)
     for side in "ab":
         renamed = ids.select(F.col(HASH).alias(f"_h{side}"), F.col(ITEM).alias(f"_i{side}"), F.col("shared").alias(f"_s{side}"))
-        totals = totals.join(renamed, f"_h{side}")
+        pairs = pairs.join(renamed, f"_h{side}")
     a, b = F.col("_ia"), F.col("_ib")
     collision = F.raise_error(F.concat(F.lit("item hash collision involving "), a, F.lit(" / "), b))
-    return totals.select(
+    return pairs.select(
         *by,
         F.least(a, b).alias(ITEM_A),
         F.greatest(a, b).alias(ITEM_B),
-        F.when(F.col("_sa") | F.col("_sb"), collision).otherwise(F.col(SCORE)).alias(SCORE),
+        F.when(F.col("_sa") | F.col("_sb"), collision).otherwise(F.col(value)).alias(value),
     )
