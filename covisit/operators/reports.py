@@ -17,7 +17,7 @@ from covisit.functions.text import log_field_count, log_fields
 from covisit.operators.baskets import basket_sizes, collect_baskets, distinct_interactions, eligible_interactions
 from covisit.operators.columns import BASKET_SIZE, ITEM, SCORE, USER
 from covisit.operators.neighbors import mirror
-from covisit.operators.pairs import basket_pairs, count_pairs
+from covisit.operators.pairs import count_basket_pairs, pair_tasks
 
 
 def split_log_lines(lines: DataFrame, accepted_path: str, quarantine_path: str) -> None:
@@ -98,7 +98,8 @@ def run_stats(lines: DataFrame, t: Thresholds = Thresholds(), day: str = "log_da
         F.sum((n > t.max_items).cast("long")).alias("over_max"),
         F.sum(F.when(kept, (n * (n - 1) / 2).cast("long")).otherwise(F.lit(0).cast("long"))).alias("pair_events"),
     )
-    totals = count_pairs(basket_pairs(collect_baskets(eligible_interactions(ui, t.min_items, t.max_items, by), by), by, keep_user=False), by)
+    baskets = collect_baskets(eligible_interactions(ui, t.min_items, t.max_items, by), by)
+    totals = count_basket_pairs(baskets, pair_tasks(valid, t.max_items, by), by)
     pair_stats = totals.groupBy(day).agg(
         F.count(F.lit(1)).alias("distinct_pairs"),
         F.sum((F.col(SCORE) >= t.min_support).cast("long")).alias("supported_pairs"),
