@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from covisit.config import MAX_ITEMS, MIN_ITEMS, MIN_SUPPORT, TOP_K
 from covisit.operators.baskets import distinct_interactions, eligible_interactions
-from covisit.operators.columns import ITEM, ITEM_A, ITEM_B, NEIGHBOR, RANK, SCORE
+from covisit.operators.columns import ITEM, NEIGHBOR, RANK, SCORE
 from covisit.operators.encoded import hashed_pair_totals
 from covisit.operators.neighbors import mirror, top_k
 from covisit.sources.staging import staged
@@ -24,11 +24,8 @@ def similar_items(
     to the smaller id.  Only users within the basket limits count.
     """
     kept = staged(eligible_interactions(distinct_interactions(interactions), min_items, max_items), "kept")
-    pairs = hashed_pair_totals(kept, kept, min_support)
-    holders = kept.groupBy(ITEM).agg(F.count(F.lit(1)).alias("_users"))
-    for side in (ITEM_A, ITEM_B):
-        pairs = pairs.join(holders.select(F.col(ITEM).alias(side), F.col("_users").alias(f"_{side}")), side)
-    either = F.col(f"_{ITEM_A}") + F.col(f"_{ITEM_B}") - F.col(SCORE)
+    pairs = hashed_pair_totals(kept, kept, min_support, uses="_users")
+    either = F.col("_users") - F.col(SCORE)  # users of both items were counted for each of them
     edges = mirror(pairs.withColumn(SIMILARITY, F.col(SCORE) / either), [SIMILARITY])
     best = Window.partitionBy(ITEM).orderBy(F.desc(SIMILARITY), NEIGHBOR)
     return top_k(edges.select(ITEM, NEIGHBOR, SCORE, SIMILARITY, F.row_number().over(best).alias(RANK)), k)
