@@ -55,6 +55,17 @@ def test_coverage_ends_with_the_expiry(spark, ttl, served):
     assert dict(list_coverage(views, keys, 3, ttl).dtypes)["view_hour"] == "timestamp_ntz"
 
 
+def test_more_views_get_more_tasks(spark):
+    views = spark.createDataFrame([(n, "ab"[n % 2], ts(f"2025-03-02 0{n}:00:00")) for n in range(8)], "view_id bigint, key string, view_ts timestamp_ntz")
+    keys = spark.createDataFrame([("a", dt.date(2025, 3, 1))], "key string, out_day date")
+    found = list_coverage(views, keys, 3, 36000, views_per_task=2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Both the views and the keys: else the join would deal the counts out again, in fewer tasks.
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(key#" in line]
+    assert len(dealt) == 2 and all("_day#" in line and ", 4), REPARTITION_BY_NUM" in line for line in dealt)
+    assert sorted((r.views, r.served_views) for r in found.collect()) == [(1, 0)] * 6 + [(1, 1)] * 2
+
+
 def test_backtest_of_limits(spark):
     past = [(u, i) for u in "12" for i in "ab"] + [(u, i) for u in "34" for i in "abc"] + [("5", "c"), ("5", "d")]
     later = [("d1", "1", "a"), ("d1", "1", "b"), ("d1", "2", "a"), ("d1", "2", "q"), ("d2", "3", "a"), ("d2", "4", "b"), ("d2", "4", "c")]
