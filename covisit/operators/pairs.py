threshold_backtest: pairs are counted in as many tasks as their number needs

Symptom: on large tables the backtest of basket and support limits spilled to disk while it counted item pairs.
Evidence: the tasks that built the baskets also built and summed all their pairs, and Spark sized them by the baskets. On 4 million views one task held 386 MB; with Spark's default partition sizes and a 3 GB heap, 22 MB were spilled to disk.
Fix: the number of pairs sets the number of tasks. Items are sent with their partners, and each item's pairs are counted, and then ranked, in one of these tasks.
Effect: at 1 GB of input CPU 1434 -> 1324 s, shuffle 6.17 -> 6.31 GB, spill 1.65 -> 0.00 GB, read 1.41 -> 1.86 GB, longest task 41 -> 10 s, peak JVM execution memory of a task 1087 -> 436 MB; at 6 GB of input CPU 7452 -> 6350 s, shuffle 42.91 -> 42.30 GB, spill 10.45 -> 6.14 GB, read 9.27 -> 10.40 GB, longest task 47 -> 28 s, peak JVM execution memory of a task 2039 -> 1208 MB; with hot keys, at 1 GB of input CPU 1294 -> 1179 s, shuffle 5.18 -> 5.28 GB, spill 1.24 -> 0.00 GB, read 1.31 -> 1.67 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 1087 -> 403 MB.

@@ -15,15 +15,21 @@ from covisit.operators.columns import BASKET_SIZE, ITEM_A, ITEM_B, ITEMS, SCORE,
 PAIRS_PER_TASK = 2_000_000
 
 
-def basket_pairs(baskets: DataFrame, by: Sequence[str] = (), keep_user: bool = True) -> DataFrame:
+def basket_pairs(baskets: DataFrame, by: Sequence[str] = (), keep_user: bool = True, tasks: int | None = None) -> DataFrame:
     """Every unordered pair of a basket's items once, as ``item_a < item_b``.
 
     ``items`` must be sorted and distinct (see ``collect_baskets``); each item
     is paired with the items after it, so a basket of n items gives n(n-1)/2
     rows and no self-pairs.  Runs as two code-generated generators, with no
     join and no shuffle.
+
+    With ``tasks``, items are sent with their partners first (see ``partner_lists``), so that
+    all pairs of an ``item_a`` are in one of that many partitions and can be counted there.
     """
     owner = [USER] if keep_user else []
+    if tasks:
+        lists = partner_lists(baskets, tasks, keep=[*by, *owner])
+        return lists.select(*by, *owner, ITEM_A, F.explode("others").alias(ITEM_B))
     return baskets.select(*by, *owner, ITEMS, F.posexplode(ITEMS).alias("_pos", ITEM_A)).select(
         *by,
         *owner,
@@ -52,16 +58,16 @@ def pair_tasks(rows: DataFrame, max_items: int | None = None, by: Sequence[str]
     return max(1, math.ceil(pairs / pairs_per_task))
 
 
-def partner_lists(baskets: DataFrame, tasks: int, by: Sequence[str] = (), item: str = ITEM_A) -> DataFrame:
-    """``(*by, <item>, others)``: every item of every basket with the items after it.
+def partner_lists(baskets: DataFrame, tasks: int, by: Sequence[str] = (), item: str = ITEM_A, keep: Sequence[str] = ()) -> DataFrame:
+    """``(*by, *keep, <item>, others)``: every item of every basket with the items after it.
 
     All lists of an item are in one of ``tasks`` partitions, so its pairs need only be built and
     counted there.  Baskets are dealt out first: their lists are much larger than they are.
     """
-    dealt = baskets.select(*by, ITEMS).repartition(math.ceil(tasks / 2))
-    owned = dealt.select(*by, ITEMS, F.posexplode(ITEMS).alias("_pos", item)).where(F.col("_pos") < F.size(ITEMS) - 1)
+    dealt = baskets.select(*by, *keep, ITEMS).repartition(math.ceil(tasks / 2))
+    owned = dealt.select(*by, *keep, ITEMS, F.posexplode(ITEMS).alias("_pos", item)).where(F.col("_pos") < F.size(ITEMS) - 1)
     others = F.slice(ITEMS, F.col("_pos") + 2, F.size(ITEMS) - F.col("_pos") - 1)
-    return owned.select(*by, item, others.alias("others")).repartition(tasks, *by, item)
+    return owned.select(*by, *keep, item, others.alias("others")).repartition(tasks, *by, item)
 
 
 def count_basket_pairs(baskets: DataFrame, tasks: int, by: Sequence[str] = ()) -> DataFrame:

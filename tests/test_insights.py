@@ -9,7 +9,7 @@ import pytest
 from covisit.jobs.insights import learned_job_recommendations
 from covisit.operators.sequence import next_items
 from covisit.operators.served import list_coverage
-from covisit.plans.backtest import threshold_backtest
+from covisit.plans.backtest import lists_by_setting, threshold_backtest
 from covisit.plans.similar import similar_items
 from covisit.plans.suggest import suggestions
 from tests.helpers import duck, interactions, rows, ts
@@ -78,6 +78,17 @@ def test_backtest_of_limits(spark):
     assert none == [(2, 2, 0, 0, 0, 0, 0), (2, 3, 0, 0, 0, 0, 0)]
 
 
+def test_backtest_counts_pairs_in_more_tasks_if_there_are_more(spark):
+    seen = [(u, i) for u in "123" for i in "abc"] + [("1", "a"), ("2", None), (None, "a"), (None, "d")]
+    found = lists_by_setting(interactions(spark, seen), [2, 3], [2, 4], pairs_per_task=3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert len(dealt) == 2 and all(", 3), REPARTITION_BY_NUM" in line for line in dealt)
+    # The first exchange has lists of partners: no pair is sent by itself.
+    assert not any("item_b#" in line for line in dealt)
+    assert rows(found) == [(3, "a", ("b", "c"), ()), (3, "b", ("a", "c"), ()), (3, "c", ("a", "b"), ())]
+
+
 def test_suggestions_hold_the_last_item_back(spark):
     views = [("u", "a", "10:00:00"), ("u", "b", "10:01:00"), ("u", "a", "10:02:00"), ("v", "a", "10:00:00"), ("v", "c", "10:00:00"), ("v", "d", "10:00:00")]
     views += [("w", "e", "10:00:00"), ("w", "f", "10:00:00"), ("one", "a", "10:00:00"), (None, "a", "10:00:00")]
